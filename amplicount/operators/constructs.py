@@ -116,3 +116,37 @@ def attach_template_from_raw(seq_reads: DataFrame, sheet: DataFrame,
                              constructs: DataFrame) -> DataFrame:
     """``attach_template`` over the intake of raw read records."""
     return attach_template(read_intake(seq_reads, sheet), sheet, constructs)
+
+
+# Reference SQL (DuckDB) of flanks and templates.
+FLANKS_CTE = r"""
+feats AS (SELECT construct, seq, pos, features[pos] AS f
+          FROM (SELECT construct, seq, features, unnest(range(1, len(features) + 1)) AS pos FROM constructs)),
+latest AS (SELECT construct, f.name AS name, arg_max(f, pos) AS f, any_value(seq) AS cseq
+           FROM feats WHERE regexp_matches(f.name, '^BARCODE[0-9]{0,2}(UP|DN)') GROUP BY construct, f.name),
+flanks AS (SELECT construct, name, f.start AS flank_start, f."end" AS flank_end,
+                  substr(cseq, f.start + 1, f."end" - f.start) AS seq FROM latest),
+ordered AS (SELECT construct, seq, row_number() OVER (PARTITION BY construct ORDER BY flank_start, name, seq) AS rn,
+                   count(*) OVER (PARTITION BY construct) AS n FROM flanks),
+tmpl AS (SELECT construct, max(seq) FILTER (WHERE rn = 1) AS up, max(seq) FILTER (WHERE rn = 2) AS dn
+         FROM ordered WHERE n >= 2 GROUP BY construct)
+"""
+
+FLANK_FEATURES_SQL = "WITH " + FLANKS_CTE + "SELECT construct, name, flank_start, flank_end, seq FROM flanks"
+
+LINKED_TEMPLATE_SQL = "WITH " + FLANKS_CTE + "SELECT construct, up, dn, up || '...' || dn AS template FROM tmpl"
+
+SPACER_TEMPLATE_SQL = "WITH " + FLANKS_CTE + (
+    "SELECT construct, right(up, 5) || '[20]' || 'TT' || '[20]' || left(dn, 5) AS pattern FROM tmpl")
+
+
+def _attach_sql() -> str:
+    from amplicount.sources.reads import INTAKE_CTE
+
+    return ("WITH " + INTAKE_CTE + "," + FLANKS_CTE + """,
+st AS (SELECT DISTINCT s.sample_id, t.up, t.dn FROM sample_sheet s JOIN tmpl t USING (construct))
+SELECT i.sample_id, i.read_id, i.mate, i.seq, st.up, st.dn FROM intake i JOIN st USING (sample_id)
+""")
+
+
+ATTACH_TEMPLATE_SQL = _attach_sql()

@@ -289,3 +289,21 @@ def correction_sweep(counts: DataFrame, min_centroids=(1, 2, 5), max_edits: int
         st = st.select(*keys, F.lit(mc).alias("min_centroid"), *CORRECTION_FIGURES)
         out = st if out is None else out.unionByName(st)
     return out
+
+
+# Reference SQL (DuckDB) of the deletion neighbourhood and the similarity join.
+DELETION_KEYS_CTE = """
+bcs AS (SELECT DISTINCT sample_id, barcode FROM bc_tallies),
+dk AS (SELECT DISTINCT sample_id, barcode, unnest(CASE WHEN length(barcode) = 0 THEN [''] ELSE
+         list_concat([barcode], list_transform(range(1, length(barcode) + 1),
+                     lambda i: substr(barcode, 1, i - 1) || substr(barcode, i + 1))) END) AS del_key
+       FROM bcs)
+"""
+
+DELETION_KEYS_SQL = "WITH " + DELETION_KEYS_CTE + "SELECT sample_id, barcode, del_key FROM dk"
+
+DELETION_NEIGHBORS_SQL = "WITH " + DELETION_KEYS_CTE + """
+SELECT a.sample_id, a.barcode, b.barcode AS neighbor, count(*)::INT AS shared_keys
+FROM dk a JOIN dk b ON a.sample_id = b.sample_id AND a.del_key = b.del_key AND a.barcode <> b.barcode
+GROUP BY a.sample_id, a.barcode, b.barcode
+"""

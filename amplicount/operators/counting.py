@@ -119,3 +119,29 @@ def dropped_samples(sheet: DataFrame, counts: DataFrame, reads: DataFrame) -> Da
     n = reads.groupBy("sample_id").agg(F.count(F.lit(1)).alias("reads_in"))
     return dropped.join(n, "sample_id", "left").select(
         "sample_id", F.coalesce("reads_in", F.lit(0)).cast("long").alias("reads_in"))
+
+
+# Reference SQL (DuckDB) of frequencies and cutoffs over stored counts, at the
+# default parameters (cutoff 2; histogram cutoff 5 and width 10).
+COUNTS_CTE = """
+c AS (SELECT sample_id, barcode, sum(count)::BIGINT AS n FROM bc_tallies GROUP BY sample_id, barcode),
+fr AS (SELECT sample_id, barcode, n, n / sum(n) OVER (PARTITION BY sample_id) AS freq FROM c)
+"""
+
+ALPHABET_FILTER_SQL = "WITH " + COUNTS_CTE + (
+    "SELECT sample_id, barcode, n AS count FROM c WHERE regexp_full_match(barcode, '[ACGT]+')")
+
+BARCODE_FREQ_SQL = "WITH " + COUNTS_CTE + "SELECT sample_id, barcode, n, freq FROM fr"
+
+FREQ_CUTOFF_SQL = "WITH " + COUNTS_CTE + (
+    "SELECT sample_id, 2 AS cutoff, barcode, n, freq FROM fr WHERE n >= 2")
+
+UNIQUE_BARCODES_SQL = "WITH " + COUNTS_CTE + (
+    "SELECT sample_id, 2 AS cutoff, count(*)::BIGINT AS num_uniq_bc FROM fr WHERE n >= 2 GROUP BY sample_id")
+
+COUNT_HISTOGRAM_SQL = "WITH " + COUNTS_CTE + """
+SELECT sample_id, floor(n / 10)::BIGINT AS bin, count(*)::BIGINT AS barcodes, sum(n)::BIGINT AS reads
+FROM fr WHERE n >= 5 GROUP BY sample_id, floor(n / 10)
+"""
+
+CUTOFF_CROSS_SQL = "SELECT DISTINCT sample_id, 2 AS cutoff FROM bc_tallies"

@@ -255,3 +255,26 @@ def pattern_extract(reads: DataFrame, sheet: DataFrame, constructs: DataFrame, m
         F.when(fwd, F.lit("+")).when(rev, F.lit("-")).alias("strand"),
     )
     return out.where(F.col("bc1").isNotNull())
+
+
+def _exact_sql() -> str:
+    from amplicount.operators.constructs import FLANKS_CTE
+    from amplicount.sources.reads import INTAKE_CTE
+
+    return ("WITH " + INTAKE_CTE + "," + FLANKS_CTE + """,
+st AS (SELECT DISTINCT s.sample_id, t.up, t.dn FROM sample_sheet s JOIN tmpl t USING (construct)),
+r AS (SELECT i.sample_id, i.seq, reverse(translate(i.seq, 'ACGT', 'TGCA')) AS rc, st.up, st.dn
+      FROM intake i JOIN st USING (sample_id) WHERE i.mate = 1),
+f AS (SELECT *, instr(seq, up) AS pu, instr(rc, up) AS ru FROM r),
+g AS (SELECT *, CASE WHEN pu > 0 THEN instr(substr(seq, pu + length(up)), dn) ELSE 0 END AS pd,
+                CASE WHEN ru > 0 THEN instr(substr(rc, ru + length(up)), dn) ELSE 0 END AS rd FROM f),
+b AS (SELECT sample_id, CASE WHEN pu > 0 AND pd > 0 THEN substr(seq, pu + length(up), pd - 1)
+                             WHEN ru > 0 AND rd > 0 THEN substr(rc, ru + length(up), rd - 1) END AS barcode
+      FROM g)
+SELECT sample_id, barcode, count(*)::BIGINT AS count FROM b
+WHERE length(barcode) BETWEEN 20 AND 60 GROUP BY sample_id, barcode
+""")
+
+
+# Reference SQL (DuckDB) of the exact-flank counts.
+EXACT_BARCODE_COUNTS_SQL = _exact_sql()

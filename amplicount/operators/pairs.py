@@ -267,3 +267,66 @@ def merged_pair_report(seq_reads: DataFrame, sheet: DataFrame) -> DataFrame:
         z("merged_bases"),
         F.when(F.col("merged") > 0, F.col("merged_bases") / F.col("merged")).alias("mean_merged_len"),
     )
+
+
+def _with_intake(body: str) -> str:
+    from amplicount.sources.reads import INTAKE_CTE
+
+    return "WITH " + INTAKE_CTE + body
+
+
+# Reference SQL (DuckDB) of pairing, filtering and statistics.
+PAIR_MATES_SQL = _with_intake("""
+SELECT a.sample_id, a.read_id, a.seq AS seq1, a.qual AS qual1, b.seq AS seq2, b.qual AS qual2
+FROM intake a JOIN intake b ON a.sample_id = b.sample_id AND a.read_id = b.read_id
+WHERE a.mate = 1 AND b.mate = 2
+""")
+
+QUALITY_CTE = r""",
+chk AS (SELECT i.*, CASE
+          WHEN length(seq) < 15 THEN 'short'
+          WHEN length(seq) - length(regexp_replace(seq, '[Nn]', '', 'g')) > 5 THEN 'n'
+          WHEN qual IS NOT NULL AND
+               (length(qual) - length(regexp_replace(qual, '[\x{0}-\x{2F}]', '', 'g'))) * 100 > 40 * length(seq)
+            THEN 'quality' END AS fail
+        FROM intake i),
+modes AS (SELECT DISTINCT sample_id, r2 IS NOT NULL AS paired FROM sample_sheet),
+flagged AS (SELECT c.*, m.paired,
+              sum(CASE WHEN fail IS NULL AND mate IN (1, 2) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY c.sample_id, c.read_id) AS passing,
+              count(*) OVER (PARTITION BY c.sample_id, c.read_id) AS mates
+            FROM chk c JOIN modes m USING (sample_id)),
+qf AS (SELECT *, CASE WHEN paired THEN passing = 2 AND mates = 2 AND mate IN (1, 2)
+                      ELSE mate = 1 AND fail IS NULL END AS kept FROM flagged)
+"""
+
+QUALITY_FILTER_SQL = _with_intake(QUALITY_CTE + "SELECT sample_id, read_id, mate, seq, qual FROM qf WHERE kept")
+
+READ_STATS_SQL = _with_intake("""
+SELECT sample_id, mate, count(*)::BIGINT AS num_seqs, sum(length(seq))::BIGINT AS sum_len,
+       min(length(seq))::INT AS min_len, avg(length(seq))::DOUBLE AS avg_len, max(length(seq))::INT AS max_len
+FROM intake GROUP BY sample_id, mate
+""")
+
+READ_QC_REPORT_SQL = _with_intake(QUALITY_CTE + r""",
+q AS (SELECT *, length(seq) AS blen, CASE WHEN qual IS NULL THEN 0 ELSE length(qual) END AS qlen,
+             coalesce(length(regexp_replace(qual, '[\x{0}-\x{34}]', '', 'g')), 0) AS q20,
+             coalesce(length(regexp_replace(qual, '[\x{0}-\x{3E}]', '', 'g')), 0) AS q30,
+             length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g')) AS gc FROM qf),
+agg AS (SELECT sample_id, count(*) AS rb, count(*) FILTER (WHERE kept) AS ra,
+               sum(blen) AS bb, coalesce(sum(blen) FILTER (WHERE kept), 0) AS ba,
+               sum(qlen) AS qb, coalesce(sum(qlen) FILTER (WHERE kept), 0) AS qa,
+               sum(q20) AS q20b, coalesce(sum(q20) FILTER (WHERE kept), 0) AS q20a,
+               sum(q30) AS q30b, coalesce(sum(q30) FILTER (WHERE kept), 0) AS q30a,
+               sum(gc) AS gcb, coalesce(sum(gc) FILTER (WHERE kept), 0) AS gca,
+               count(*) FILTER (WHERE fail = 'short') AS fs, count(*) FILTER (WHERE fail = 'n') AS fn,
+               count(*) FILTER (WHERE fail = 'quality') AS fq
+        FROM q GROUP BY sample_id)
+SELECT sample_id, rb::BIGINT AS reads_before, ra::BIGINT AS reads_after, bb::BIGINT AS bases_before,
+       ba::BIGINT AS bases_after,
+       CASE WHEN qb > 0 THEN q20b / qb END AS q20_rate_before, CASE WHEN qa > 0 THEN q20a / qa END AS q20_rate_after,
+       CASE WHEN qb > 0 THEN q30b / qb END AS q30_rate_before, CASE WHEN qa > 0 THEN q30a / qa END AS q30_rate_after,
+       CASE WHEN bb > 0 THEN gcb / bb END AS gc_rate_before, CASE WHEN ba > 0 THEN gca / ba END AS gc_rate_after,
+       fs::BIGINT AS failed_short, fn::BIGINT AS failed_n, fq::BIGINT AS failed_quality
+FROM agg
+""")

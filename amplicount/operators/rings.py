@@ -59,3 +59,30 @@ def short_anchors(anchors: DataFrame, min_anchor: int = 200) -> DataFrame:
     """Anchors too short to give ten 20-mers: (sample_id, anchor_len)."""
     return anchors.select("sample_id", F.length("orientation_seq").alias("anchor_len")).where(
         F.col("anchor_len") < min_anchor)
+
+
+def _votes_sql(s: str) -> str:
+    terms = ", ".join(
+        f"CASE WHEN length({s}) > 0 AND instr({s}, substr(anchor, {20 * i + 1}, 20)) > 0 THEN "
+        f"((instr({s}, substr(anchor, {20 * i + 1}, 20)) - 1 - {20 * i}) % length({s}) + length({s})) "
+        f"% length({s}) END" for i in range(10))
+    return f"list_sort(list_filter([{terms}], lambda v: v IS NOT NULL))"
+
+
+# Reference SQL (DuckDB) of the rotation at the defaults (200-base anchors,
+# ten 20-mers, five votes).
+REORIENT_CIRCULAR_SQL = f"""
+WITH r AS (SELECT rr.sample_id, rr.read_id, rr.seq, a.orientation_seq AS anchor,
+                  reverse(translate(rr.seq, 'ACGT', 'TGCA')) AS rc
+           FROM ring_reads rr LEFT JOIN ring_anchors a USING (sample_id)),
+v AS (SELECT *, anchor IS NOT NULL AND length(anchor) >= 200 AS ok,
+             {_votes_sql("seq")} AS fv, {_votes_sql("rc")} AS rv FROM r),
+p AS (SELECT *, fv[floor(len(fv) / 2)::INT + 1] AS f, rv[floor(len(rv) / 2)::INT + 1] AS b FROM v)
+SELECT sample_id, read_id,
+       CASE WHEN ok AND len(fv) >= 5 THEN substr(seq, f + 1) || substr(seq, 1, f)
+            WHEN ok AND len(rv) >= 5 THEN substr(rc, b + 1) || substr(rc, 1, b)
+            ELSE seq END AS seq,
+       CASE WHEN NOT ok THEN 'no_anchor' WHEN len(fv) >= 5 THEN 'forward' WHEN len(rv) >= 5 THEN 'reverse'
+            ELSE 'unchanged' END AS status
+FROM p
+"""

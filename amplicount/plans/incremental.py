@@ -123,3 +123,16 @@ def init_counts(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
         store.commit_attempt(spark, attempt, counts.select("sample_id", "barcode", "count"),
                              counts.select("sample_id"))
     return current_counts(spark, root)
+
+
+def _upsert_sql() -> str:
+    from amplicount.operators.extract import EXACT_BARCODE_COUNTS_SQL
+
+    return (f"WITH inc AS ({EXACT_BARCODE_COUNTS_SQL}), "
+            "stored AS (SELECT sample_id, barcode, sum(count)::BIGINT AS count FROM bc_tallies GROUP BY ALL) "
+            "SELECT * FROM stored WHERE sample_id NOT IN (SELECT sample_id FROM inc) "
+            "UNION ALL SELECT sample_id, barcode, count FROM inc")
+
+
+# Reference SQL (DuckDB): stored counts with every incoming sample replaced.
+UPSERT_SAMPLE_COUNTS_SQL = _upsert_sql()

@@ -26,3 +26,9 @@ def read_count_files(spark, path: str, sep: str = "\t") -> DataFrame:
     )
     sample = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     return df.select(sample.alias("sample_id"), "barcode", "count")
+
+
+# Reference SQL (DuckDB) of the stored-count scan.
+COUNT_TABLE_SCAN_SQL = """
+SELECT sample_id, barcode, sum(count)::BIGINT AS count FROM bc_tallies GROUP BY sample_id, barcode
+"""

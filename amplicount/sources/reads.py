@@ -118,3 +118,51 @@ def duplicate_read_report(seq_reads: DataFrame) -> DataFrame:
         (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
         "distinct_reads", "late_rows",
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the intake rules; shared by the
+# checks of every query that starts from clean reads.
+INTAKE_CTE = r"""
+known AS (SELECT DISTINCT sample_id FROM sample_sheet WHERE sample_id IS NOT NULL),
+recs AS (
+  SELECT sample_id, regexp_replace(read_id, '/[12]$', '') AS read_id, mate, seq, qual, lane,
+         source_file, landed_at
+  FROM seq_reads
+  WHERE sample_id IN (SELECT sample_id FROM known)
+    AND (qual IS NULL OR length(qual) = length(seq))),
+intake AS (
+  SELECT sample_id, read_id, mate, seq, qual, lane, source_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY sample_id, read_id, mate
+                                 ORDER BY landed_at, seq, qual NULLS LAST, lane, source_file) AS rn
+    FROM recs) WHERE rn = 1)
+"""
+
+READ_INTAKE_SQL = "WITH " + INTAKE_CTE + """
+SELECT sample_id, read_id, mate, seq, qual, lane, source_file FROM intake
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = r"""
+WITH known AS (SELECT DISTINCT sample_id FROM sample_sheet WHERE sample_id IS NOT NULL),
+tagged AS (
+  SELECT sample_id, regexp_replace(read_id, '/[12]$', '') AS read_id, mate,
+         CASE WHEN sample_id NOT IN (SELECT sample_id FROM known) THEN 'unknown_sample'
+              WHEN qual IS NOT NULL AND length(qual) <> length(seq) THEN 'malformed' END AS reason,
+         source_file, length(seq)::INT AS seq_len, length(qual)::INT AS qual_len
+  FROM seq_reads)
+SELECT sample_id, read_id, mate, reason,
+       min({'f': source_file, 's': seq_len, 'q': qual_len}).f AS source_file,
+       min({'f': source_file, 's': seq_len, 'q': qual_len}).s AS seq_len,
+       min({'f': source_file, 's': seq_len, 'q': qual_len}).q AS qual_len
+FROM tagged WHERE reason IS NOT NULL GROUP BY sample_id, read_id, mate, reason
+"""
+
+DUPLICATE_READ_REPORT_SQL = r"""
+WITH first_landed AS (SELECT sample_id, min(landed_at) AS fl FROM seq_reads GROUP BY sample_id),
+exact AS (SELECT sample_id, read_id, mate, seq, qual, lane, source_file, landed_at, count(*) AS copies
+          FROM seq_reads GROUP BY ALL)
+SELECT e.sample_id, sum(copies)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows,
+       count(DISTINCT (read_id, mate))::BIGINT AS distinct_reads,
+       sum(CASE WHEN landed_at > fl + INTERVAL 24 HOURS THEN copies ELSE 0 END)::BIGINT AS late_rows
+FROM exact e JOIN first_landed USING (sample_id) GROUP BY e.sample_id
+"""

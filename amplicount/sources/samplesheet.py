@@ -84,3 +84,21 @@ def check_inputs(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
         listed = ", ".join(f"{r.sample_id}:{r.role}={r.path}" for r in rows[:20])
         raise MissingInputsError(f"{len(rows)} missing input(s): {listed}")
     return []
+
+
+# Reference SQL (DuckDB) for the default paired mode.
+SAMPLESHEET_SCAN_SQL = """
+SELECT DISTINCT sample_id, r1, r2, construct, true AS paired FROM sample_sheet
+"""
+
+MISSING_INPUTS_SQL = """
+WITH lines AS (SELECT DISTINCT sample_id, r1, r2, construct FROM sample_sheet),
+present AS (SELECT DISTINCT source_file AS p FROM seq_reads),
+files AS (SELECT sample_id, 'r1' AS role, r1 AS path FROM lines
+          UNION ALL SELECT sample_id, 'r2', r2 FROM lines),
+miss AS (SELECT * FROM files WHERE path IS NULL OR path NOT IN (SELECT p FROM present)
+         UNION ALL
+         SELECT sample_id, 'construct', construct FROM lines
+         WHERE construct IS NULL OR construct NOT IN (SELECT construct FROM constructs))
+SELECT sample_id, role, min(path) AS path FROM miss GROUP BY sample_id, role
+"""

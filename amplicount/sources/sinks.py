@@ -107,3 +107,15 @@ def publish_results(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFram
     out = run(sheet, seq_reads, constructs, params, outdir=None)
     written = publish_run(out, outdir, params)
     return sheet.sparkSession.createDataFrame(written, "table string, path string")
+
+
+def _export_sql(record: str, where: str) -> str:
+    from amplicount.sources.reads import INTAKE_CTE
+
+    return "WITH " + INTAKE_CTE + f"SELECT sample_id, mate, read_id, {record} AS record FROM intake {where}"
+
+
+# Reference SQL (DuckDB) of the text records.
+FASTQ_EXPORT_SQL = _export_sql("'@' || read_id || chr(10) || seq || chr(10) || '+' || chr(10) || qual",
+                               "WHERE qual IS NOT NULL")
+FASTA_EXPORT_SQL = _export_sql("'>' || read_id || chr(10) || seq", "")
