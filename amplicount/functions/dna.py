@@ -28,8 +28,10 @@ def revcomp(seq) -> Column:
 
 
 def strip_mate_suffix(read_id) -> Column:
-    """Drop one trailing '/1' or '/2' from a read name."""
-    return F.regexp_replace(_col(read_id), r"/[12]$", "")
+    """Drop one trailing '/1' or '/2' from a read name (no regex: a suffix test)."""
+    r = _col(read_id)
+    return F.when(r.endswith("/1") | r.endswith("/2"),
+                  F.substring(r, F.lit(1), F.length(r) - 2)).otherwise(r)
 
 
 def char_count(s, char_class: str) -> Column:

@@ -95,8 +95,10 @@ def sample_templates(sheet: DataFrame, constructs: DataFrame) -> DataFrame:
     ``sample_id``. Spark broadcasts it when its measured size allows and
     otherwise shuffles, with AQE splitting a hot sample's partition.
     """
+    from amplicount.operators.joins import small_side
+
     samples = samplesheet_scan(sheet).select("sample_id", "construct")
-    return samples.join(linked_template(constructs), "construct").select("sample_id", "up", "dn")
+    return small_side(samples.join(linked_template(constructs), "construct").select("sample_id", "up", "dn"))
 
 
 def samples_without_template(sheet: DataFrame, constructs: DataFrame) -> DataFrame:

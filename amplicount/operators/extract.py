@@ -240,9 +240,11 @@ def pattern_extract(reads: DataFrame, sheet: DataFrame, constructs: DataFrame, m
     body = f"([ACGTN]{{{region}}}){mid}([ACGTN]{{{region}}})"
     t = t.select("construct", F.concat(_anchor_alternatives(F.col("a5")), F.lit(body),
                                        _anchor_alternatives(F.col("d5"))).alias("rx"))
+    from amplicount.operators.joins import small_side
+
     samples = samplesheet_scan(sheet).select("sample_id", "construct")
     r1 = (reads.where(F.col("mate") == 1).select("sample_id", "read_id", "seq")
-          .join(samples.join(t, "construct"), "sample_id")
+          .join(small_side(samples.join(t, "construct")), "sample_id")
           .withColumn("rc", revcomp("seq")))
     g = {k: F.expr(f"regexp_extract({src}, rx, {i})")
          for k, src, i in [("f1", "seq", 1), ("f2", "seq", 2), ("r1", "rc", 1), ("r2", "rc", 2)]}

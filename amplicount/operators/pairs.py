@@ -24,13 +24,15 @@ PAIR_KEY = ["sample_id", "read_id"]
 
 
 def intake_by_pair(seq_reads: DataFrame, sheet: DataFrame) -> DataFrame:
-    """``read_intake`` hash-partitioned by (sample_id, read_id)."""
-    return read_intake(seq_reads.repartition("sample_id", "read_id"), sheet)
+    """``read_intake``, which comes hash-partitioned by (sample_id, read_id)."""
+    return read_intake(seq_reads, sheet)
 
 
 def sample_modes(sheet: DataFrame) -> DataFrame:
     """(sample_id, paired): a sample is paired when its sheet line has r2."""
-    return samplesheet_scan(sheet).select("sample_id", F.col("r2").isNotNull().alias("paired"))
+    from amplicount.operators.joins import small_side
+
+    return small_side(samplesheet_scan(sheet).select("sample_id", F.col("r2").isNotNull().alias("paired")))
 
 
 def pair_mates(reads: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amplicount.functions.dna import revcomp
+from amplicount.operators.joins import small_side
 
 
 def _votes(seq: F.Column, anchor: F.Column, k: int, n_kmers: int) -> F.Column:
@@ -35,7 +36,7 @@ def reorient_circular(reads: DataFrame, anchors: DataFrame, min_anchor: int = 20
                       n_kmers: int = 10, min_votes: int = 5) -> DataFrame:
     """(sample_id, read_id, seq, status) with status forward|reverse|unchanged|no_anchor."""
     a = anchors.select("sample_id", F.col("orientation_seq").alias("anchor"))
-    r = reads.join(F.broadcast(a), "sample_id", "left")
+    r = reads.join(small_side(a), "sample_id", "left")
     seq = F.col("seq")
     rc = revcomp(seq)
     fv = _votes(seq, F.col("anchor"), k, n_kmers)

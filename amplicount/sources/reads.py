@@ -32,24 +32,29 @@ def read_intake(seq_reads: DataFrame, sheet: DataFrame) -> DataFrame:
 
     When several records share (sample_id, read_id, mate) the one that landed
     first wins, then the smaller sequence, then the smaller quality (nulls
-    last). The choice is a ``min`` over a struct, so it aggregates partially
-    on the map side; the shuffle is on the read key, never on the sample
-    alone, so one huge sample spreads over all tasks.
+    last): a ``min`` over a struct.
+
+    Records are hash-partitioned on (sample_id, read_id) straight after the
+    scan, and the choice is made there in one pass. Repeats are rare, so a
+    map-side partial aggregate would only add a sort; and the partitioning is
+    the one mate pairing and the per-pair quality rule need, so they add no
+    shuffle. The key is the read, never the sample alone, so one huge sample
+    spreads over all tasks.
     """
+    from amplicount.operators.joins import small_side
+
     recs = (
-        seq_reads.join(known_samples(sheet), "sample_id", "left_semi")
+        seq_reads.join(small_side(known_samples(sheet)), "sample_id", "left_semi")
         .where(_well_formed(seq_reads))
         .select(
-            "sample_id",
-            strip_mate_suffix("read_id").alias("read_id"),
-            "mate",
-            F.struct(
-                "landed_at", "seq", F.col("qual").isNull().alias("qual_null"), "qual",
-                "lane", "source_file",
-            ).alias("rec"),
+            "sample_id", strip_mate_suffix("read_id").alias("read_id"), "mate",
+            "landed_at", "seq", "qual", "lane", "source_file",
         )
+        .repartition("sample_id", "read_id")
     )
-    best = recs.groupBy(*READ_KEY).agg(F.min("rec").alias("rec"))
+    rec = F.struct("landed_at", "seq", F.col("qual").isNull().alias("qual_null"), "qual",
+                   "lane", "source_file")
+    best = recs.groupBy(*READ_KEY).agg(F.min(rec).alias("rec"))
     return best.select(
         *READ_KEY,
         F.col("rec.seq").alias("seq"),
@@ -65,7 +70,9 @@ def quarantine_bad_records(seq_reads: DataFrame, sheet: DataFrame) -> DataFrame:
     reason is 'unknown_sample' for samples absent from the sheet, else
     'malformed' when the quality length differs from the sequence length.
     """
-    known = known_samples(sheet).withColumn("_known", F.lit(True))
+    from amplicount.operators.joins import small_side
+
+    known = small_side(known_samples(sheet).withColumn("_known", F.lit(True)))
     tagged = seq_reads.join(known, "sample_id", "left").select(
         "sample_id",
         strip_mate_suffix("read_id").alias("read_id"),
