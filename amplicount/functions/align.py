@@ -55,14 +55,8 @@ def pack(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-def _better(s_new, st_new, s_old, st_old, prefer_left: bool):
-    if prefer_left:
-        return (s_new > s_old) | ((s_new == s_old) & (st_new < st_old))
-    return (s_new > s_old) | ((s_new == s_old) & (st_new > st_old))
-
-
-def _take(mask, s_new, st_new, s_old, st_old):
-    return np.where(mask, s_new, s_old), np.where(mask, st_new, st_old)
+SH = 1 << 16  # packed key: score * SH + tie, with 0 <= tie < SH
+NEG_KEY = -(1 << 50)
 
 
 def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: float,
@@ -74,24 +68,28 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     ``min_overlap`` bases ending exactly at the read end. Returns arrays
     (score, start, end) with score ``NEG`` where nothing matches. Ties go to
     the smallest start then end (``prefer_left``) or the largest.
+
+    Each cell holds one int64 key, ``score * SH + tie``, where ``tie`` encodes
+    the match start so that a plain ``maximum`` picks the better score and,
+    among equal scores, the preferred start.
     """
     B, W = R.shape
     m = len(flank)
     cols = W + 1
     rows = np.arange(B)
-    best_key = np.full(B, np.iinfo(np.int64).min, dtype=np.int64)
     best = (np.full(B, NEG, np.int64), np.zeros(B, np.int64), np.zeros(B, np.int64))
     if m == 0 or B == 0:
         return best
+    if cols >= SH:
+        raise ValueError("reads longer than 65534 characters are not supported")
     k_full = int(math.floor(error_rate * m + 1e-9))
     K = k_full + 1
     fb = flank.encode("latin-1")
     colidx = np.arange(cols, dtype=np.int64)
+    tie0 = (SH - 1 - colidx) if prefer_left else colidx
 
-    S = np.full((K, B, cols), NEG, dtype=np.int64)
-    ST = np.zeros((K, B, cols), dtype=np.int64)
-    S[0] = 0
-    ST[0] = colidx[None, :]
+    def unpack(key):
+        return key >> 16, ((SH - 1) - (key & (SH - 1))) if prefer_left else (key & (SH - 1))
 
     def rank(score, start, end):
         # Larger is better: score first, then the tie rule on (start, end).
@@ -99,57 +97,45 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
             return score * (1 << 40) - (start * (1 << 20) + end)
         return score * (1 << 40) + (end * (1 << 20) + start)
 
+    best_rank = np.full(B, np.iinfo(np.int64).min, dtype=np.int64)
+
     def offer(score, start, end, ok):
-        nonlocal best_key, best
-        key = np.where(ok & (score > NEG // 2), rank(score, start, end), np.iinfo(np.int64).min)
-        upd = key > best_key
-        best_key = np.where(upd, key, best_key)
+        nonlocal best_rank, best
+        r = np.where(ok & (score > NEG // 2), rank(score, start, end), np.iinfo(np.int64).min)
+        upd = r > best_rank
+        best_rank = np.where(upd, r, best_rank)
         best = tuple(np.where(upd, new, old) for new, old in zip((score, start, end), best))
 
+    S = np.full((K, B, cols), NEG_KEY, dtype=np.int64)
+    S[0] = tie0[None, :]
+    neg_col = np.full((B, 1), NEG_KEY, dtype=np.int64)
     for i in range(1, m + 1):
-        match = np.zeros((B, cols), dtype=bool)
-        match[:, 1:] = _MATCH[fb[i - 1]][R]
-        NS = np.full((K, B, cols), NEG, dtype=np.int64)
-        NST = np.zeros((K, B, cols), dtype=np.int64)
+        match = _MATCH[fb[i - 1]][R]
+        NS = np.empty_like(S)
         for e in range(K):
-            # diagonal step with a match
-            s_c = np.full((B, cols), NEG, dtype=np.int64)
-            st_c = np.zeros((B, cols), dtype=np.int64)
-            s_c[:, 1:] = np.where(match[:, 1:], S[e][:, :-1] + 1, NEG)
-            st_c[:, 1:] = ST[e][:, :-1]
-            if e >= 1:
-                # diagonal step with a mismatch
-                s_m = np.full((B, cols), NEG, dtype=np.int64)
-                st_m = np.zeros((B, cols), dtype=np.int64)
-                s_m[:, 1:] = np.where(~match[:, 1:], S[e - 1][:, :-1] - 1, NEG)
-                st_m[:, 1:] = ST[e - 1][:, :-1]
-                s_c, st_c = _take(_better(s_m, st_m, s_c, st_c, prefer_left), s_m, st_m, s_c, st_c)
-                # flank base deleted from the read
-                s_d, st_d = S[e - 1] - 2, ST[e - 1]
-                s_c, st_c = _take(_better(s_d, st_d, s_c, st_c, prefer_left), s_d, st_d, s_c, st_c)
-                if i < m:
-                    # extra read base inserted inside the flank
-                    s_i = np.full((B, cols), NEG, dtype=np.int64)
-                    st_i = np.zeros((B, cols), dtype=np.int64)
-                    s_i[:, 1:] = NS[e - 1][:, :-1] - 2
-                    st_i[:, 1:] = NST[e - 1][:, :-1]
-                    s_c, st_c = _take(_better(s_i, st_i, s_c, st_c, prefer_left), s_i, st_i, s_c, st_c)
-            NS[e] = np.maximum(s_c, NEG)
-            NST[e] = st_c
-        S, ST = NS, NST
+            if e == 0:
+                diag = np.where(match, S[0][:, :-1] + SH, NEG_KEY)
+                NS[0] = np.concatenate([neg_col, diag], axis=1)
+                continue
+            diag = np.where(match, S[e][:, :-1] + SH, S[e - 1][:, :-1] - SH)
+            cur = np.maximum(np.concatenate([neg_col, diag], axis=1), S[e - 1] - 2 * SH)
+            if i < m:
+                ins = NS[e - 1][:, :-1] - 2 * SH
+                cur[:, 1:] = np.maximum(cur[:, 1:], ins)
+            NS[e] = np.maximum(cur, NEG_KEY)
+        S = NS
         if min_overlap <= i < m:
             k = int(math.floor(error_rate * i + 1e-9))
-            sc = S[: k + 1, rows, n]
-            stc = ST[: k + 1, rows, n]
             for e in range(k + 1):
-                offer(sc[e], stc[e], n, np.ones(B, dtype=bool))
+                sc, st = unpack(S[e][rows, n])
+                offer(sc, st, n, np.ones(B, dtype=bool))
     valid_col = colidx[None, :] <= n[:, None]
     for e in range(K):
-        score = S[e]
-        key = np.where(valid_col & (score > NEG // 2), rank(score, ST[e], colidx[None, :]),
+        score, st = unpack(S[e])
+        key = np.where(valid_col & (score > NEG // 2), rank(score, st, colidx[None, :]),
                        np.iinfo(np.int64).min)
         j = key.argmax(axis=1)
-        offer(score[rows, j], ST[e][rows, j], j.astype(np.int64), valid_col[rows, j])
+        offer(score[rows, j], st[rows, j], j.astype(np.int64), valid_col[rows, j])
     return best
 
 

@@ -387,3 +387,48 @@ def stats_long(spark, folder):
 
 def all_stats(spark, folder):
     return RP.all_stats([sample_summary(spark, folder)])
+
+
+# --- reports that the main jobs call for ------------------------------------------------------
+
+def template_errors(spark, folder):
+    """Constructs that have fewer than two barcode flanks."""
+    return CO.template_errors(_t(spark, folder).constructs)
+
+
+def samples_without_template(spark, folder):
+    """Sheet samples whose construct cannot give a search template."""
+    t = _t(spark, folder)
+    return CO.samples_without_template(t.sample_sheet, t.constructs)
+
+
+def orphan_mates(spark, folder):
+    """Per sample, intake reads whose other mate is missing."""
+    return P.orphan_mates(_intake(spark, folder))
+
+
+def short_anchors(spark, folder):
+    """Orientation anchors too short for ten 20-mers."""
+    return RG.short_anchors(_t(spark, folder).ring_anchors)
+
+
+def hamming_clusters(spark, folder):
+    """Per sample and cluster of the Hamming clustering: members and reads."""
+    return CL.cluster_summary(CL.hamming_cluster(_tallies(spark, folder)))
+
+
+def fastq_scan(spark, folder, outdir: str | None = None):
+    """Round trip: clean reads written as FASTQ files, then scanned back.
+
+    Returns (sample_id, mate, read_id, seq, qual) parsed from the files; the
+    sample and mate come from the folder names the FASTQ sink writes.
+    """
+    from amplicount.sources.fastq import sequence_scan
+
+    out = outdir or work_dir(spark, "fastq-scan")
+    SK.write_records(SK.fastq_export(_intake(spark, folder)), out)
+    recs = sequence_scan(spark, out)
+    return recs.select(
+        F.regexp_extract("path", r"sample_id=([^/]*)", 1).alias("sample_id"),
+        F.regexp_extract("path", r"mate=([0-9]+)", 1).cast("int").alias("mate"),
+        "read_id", "seq", "qual")

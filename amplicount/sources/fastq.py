@@ -1,0 +1,236 @@
+"""FASTQ and FASTA files as a Spark data source.
+
+``spark.read.format("fastq").load(path)`` gives one row per record:
+(path, read_id, comment, seq, qual). FASTA files (``format("fasta")``) give a
+null ``qual``.
+
+Partitioning: a plain file is cut into byte ranges (``splitSize`` option,
+default 128 MiB) read in parallel; a gzip file cannot be split and is one
+partition, so repartition after the scan. A range owns the records whose
+title line starts inside it. To find the first record of a range the reader
+resynchronises on a line that starts with '@' and whose second successor
+starts with '+': a quality line may itself start with '@', but the line two
+after it is the next record's sequence, never '+'.
+
+A FASTQ record whose third line does not start with '+' is an error, as is a
+quality string whose length differs from the sequence (``strict`` option,
+default true; with ``strict=false`` such records are skipped).
+
+Files are opened with ``pyarrow.fs``, so local paths and any file system
+pyarrow knows (HDFS, object stores) work the same way.
+"""
+
+from __future__ import annotations
+
+import gzip
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "path string, read_id string, comment string, seq string, qual string"
+
+
+class FileRange(InputPartition):
+    def __init__(self, path: str, start: int, end: int, gz: bool):
+        self.path, self.start, self.end, self.gz = path, start, end, gz
+
+
+def _fs(path: str):
+    from pyarrow import fs
+
+    try:
+        return fs.FileSystem.from_uri(path)
+    except (ValueError, TypeError):
+        return fs.LocalFileSystem(), path
+
+
+def _list_files(path: str) -> list[tuple[str, int]]:
+    from pyarrow import fs
+
+    filesystem, p = _fs(path)
+    info = filesystem.get_file_info(p)
+    if info.type == fs.FileType.Directory:
+        sel = fs.FileSelector(p, recursive=True)
+        found = [i for i in filesystem.get_file_info(sel) if i.type == fs.FileType.File
+                 and not i.base_name.startswith((".", "_"))]
+        return sorted((i.path, i.size) for i in found)
+    if info.type == fs.FileType.File:
+        return [(p, info.size)]
+    return []
+
+
+def _split_title(line: str) -> tuple[str, str | None]:
+    title = line[1:]
+    if " " in title or "\t" in title:
+        name, _, comment = title.replace("\t", " ").partition(" ")
+        return name, comment
+    return title, None
+
+
+def _records_fastq(lines, strict: bool, owned):
+    """Yield (read_id, comment, seq, qual) for records whose title offset is owned."""
+    it = iter(lines)
+    for off, head in it:
+        if not owned(off):
+            return
+        try:
+            _, seq = next(it)
+            _, plus = next(it)
+            _, qual = next(it)
+        except StopIteration:
+            if strict:
+                raise ValueError("truncated FASTQ record")
+            return
+        if not head.startswith("@") or not plus.startswith("+") or len(qual) != len(seq):
+            if strict:
+                raise ValueError(f"malformed FASTQ record at byte {off}")
+            continue
+        name, comment = _split_title(head)
+        yield name, comment, seq, qual
+
+
+def _records_fasta(lines, owned):
+    name = comment = None
+    chunks: list[str] = []
+    for off, line in lines:
+        if line.startswith(">"):
+            if name is not None:
+                yield name, comment, "".join(chunks), None
+            if not owned(off):
+                return
+            name, comment = _split_title(line)
+            chunks = []
+        elif name is not None:
+            chunks.append(line.strip())
+    if name is not None:
+        yield name, comment, "".join(chunks), None
+
+
+def _iter_lines(f, pos: int, block: int = 1 << 20):
+    """(offset, text) of each line of a binary stream, read in large blocks."""
+    rest = b""
+    while True:
+        chunk = f.read(block)
+        if not chunk:
+            if rest:
+                yield pos, rest.decode("latin-1").rstrip("\r\n")
+            return
+        data = rest + chunk
+        i = 0
+        while True:
+            j = data.find(b"\n", i)
+            if j < 0:
+                break
+            yield pos, data[i:j].decode("latin-1").rstrip("\r")
+            pos += j + 1 - i
+            i = j + 1
+        rest = data[i:]
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, options, fasta: bool):
+        self.path = options.get("path")
+        self.split = int(options.get("splitSize", str(128 << 20)))
+        self.strict = options.get("strict", "true").lower() != "false"
+        self.fasta = fasta
+
+    def partitions(self):
+        parts = []
+        for p, size in _list_files(self.path):
+            gz = p.endswith(".gz")
+            if gz or self.fasta or size <= self.split:
+                parts.append(FileRange(p, 0, size, gz))
+            else:
+                parts.extend(FileRange(p, s, min(s + self.split, size), False)
+                             for s in range(0, size, self.split))
+        return parts or [FileRange("", 0, 0, False)]
+
+    def _lines(self, part: FileRange):
+        filesystem, p = _fs(part.path)
+        if part.gz:
+            stream = gzip.GzipFile(fileobj=filesystem.open_input_stream(p, compression=None))
+            yield from _iter_lines(stream, 0)
+            return
+        raw = filesystem.open_input_file(p)
+        if part.start == 0:
+            yield from _iter_lines(raw, 0)
+            return
+        # Start one byte early and drop that first (partial) line, so the
+        # first line kept begins at or after ``start``: a record cut by the
+        # range edge belongs to the range before.
+        raw.seek(part.start - 1)
+        lines = _iter_lines(raw, part.start - 1)
+        next(lines, None)
+        yield from lines
+
+    def read(self, partition: FileRange):
+        if not partition.path:
+            return
+        lines = self._lines(partition)
+        if self.fasta:
+            owned = (lambda off: True)
+            for rec in _records_fasta(lines, owned):
+                yield (partition.path, *rec)
+            return
+        if partition.start > 0:
+            lines = self._resync(lines)
+        owned = (lambda off: True) if partition.gz else (lambda off: off < partition.end)
+        for rec in _records_fastq(lines, self.strict, owned):
+            yield (partition.path, *rec)
+
+    @staticmethod
+    def _resync(lines):
+        """Drop lines until a title line: '@' here and '+' two lines later."""
+        window: list[tuple[int, str]] = []
+        it = iter(lines)
+        for item in it:
+            window.append(item)
+            if len(window) < 3:
+                continue
+            if window[0][1].startswith("@") and window[2][1].startswith("+"):
+                yield from window
+                yield from it
+                return
+            window.pop(0)
+
+
+class FastqSource(DataSource):
+    """``spark.read.format("fastq")``."""
+
+    @classmethod
+    def name(cls):
+        return "fastq"
+
+    def schema(self):
+        return SCHEMA
+
+    def reader(self, schema):
+        return _Reader(self.options, fasta=False)
+
+
+class FastaSource(DataSource):
+    """``spark.read.format("fasta")`` (one partition per file)."""
+
+    @classmethod
+    def name(cls):
+        return "fasta"
+
+    def schema(self):
+        return SCHEMA
+
+    def reader(self, schema):
+        return _Reader(self.options, fasta=True)
+
+
+def register(spark) -> None:
+    """Make ``format("fastq")`` and ``format("fasta")`` available."""
+    spark.dataSource.register(FastqSource)
+    spark.dataSource.register(FastaSource)
+
+
+def sequence_scan(spark, path: str, fasta: bool = False, **options):
+    """Records of FASTQ (or FASTA) files under ``path``."""
+    register(spark)
+    r = spark.read.format("fasta" if fasta else "fastq")
+    for k, v in options.items():
+        r = r.option(k, str(v))
+    return r.load(path)

@@ -1,0 +1,68 @@
+"""FASTQ/FASTA files: exact round trips, split ranges, gzip and malformed records."""
+
+import gzip
+import os
+import tempfile
+
+import pytest
+
+from amplicount import jobs
+from amplicount.sources.fastq import sequence_scan
+
+
+def _write(path, text, gz=False):
+    data = text.encode()
+    if gz:
+        with gzip.open(path, "wb") as f:
+            f.write(data)
+    else:
+        with open(path, "wb") as f:
+            f.write(data)
+
+
+def _records(n):
+    # Made-up reads; every third quality line starts with '@'.
+    out = []
+    for i in range(n):
+        seq = ("ACGT" * 10)[: 20 + i % 7]
+        qual = ("@" if i % 3 == 0 else "I") + "I" * (len(seq) - 1)
+        out.append((f"r{i}", seq, qual))
+    return out
+
+
+def test_split_ranges_and_gzip(spark):
+    recs = _records(300)
+    text = "".join(f"@{r} extra\n{s}\n+\n{q}\n" for r, s, q in recs)
+    d = tempfile.mkdtemp(prefix="fq-")
+    _write(os.path.join(d, "a.fastq"), text)
+    _write(os.path.join(d, "b.fastq.gz"), text, gz=True)
+    df = sequence_scan(spark, d, splitSize=997)
+    rows = df.collect()
+    assert df.rdd.getNumPartitions() > 2
+    for name in ("a.fastq", "b.fastq.gz"):
+        got = sorted((r.read_id, r.seq, r.qual) for r in rows if r.path.endswith(name))
+        assert got == sorted(recs)
+    assert {r.comment for r in rows} == {"extra"}
+
+
+def test_malformed_record(spark):
+    d = tempfile.mkdtemp(prefix="fq-bad-")
+    _write(os.path.join(d, "x.fastq"), "@a\nACGT\nIIII\nIIII\n")
+    with pytest.raises(Exception):
+        sequence_scan(spark, d).collect()
+    assert sequence_scan(spark, d, strict="false").count() == 0
+
+
+def test_fasta(spark):
+    d = tempfile.mkdtemp(prefix="fa-")
+    _write(os.path.join(d, "x.fasta"), ">a one\nACGT\nAC\n>b\nTTT\n")
+    got = sorted((r.read_id, r.seq, r.qual) for r in sequence_scan(spark, d, fasta=True).collect())
+    assert got == [("a", "ACGTAC", None), ("b", "TTT", None)]
+
+
+def test_round_trip_of_clean_reads(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    back = sorted(tuple(r) for r in jobs.fastq_scan(spark, folder).collect())
+    intake = jobs.read_intake(spark, folder).where("qual is not null")
+    want = sorted((r.sample_id, r.mate, r.read_id, r.seq, r.qual) for r in intake.collect())
+    assert back == want
