@@ -76,7 +76,9 @@ def _approx_udf(error_rate: float, min_overlap: int):
                         out_s[idx] = "-"
         return pd.DataFrame({"barcode": out_bc, "bqual": out_q, "strand": out_s})
 
-    return approx
+    # Marked non-deterministic only so the optimizer never copies the call
+    # into several projections or filters that read its result.
+    return approx.asNondeterministic()
 
 
 def extract_barcodes(reads: DataFrame, error_rate: float = 0.1, min_overlap: int = 3,

@@ -159,7 +159,9 @@ def _merge_udf(min_overlap: int, max_diff: int, max_diff_pct: float):
                                            min_overlap, max_diff, max_diff_pct)
         offsets = [None if o == ov.NO_OFFSET else int(o) for o in offs]
         return pd.DataFrame({"seq": seqs, "qual": quals, "offset": pd.array(offsets, dtype="Int32")})
-    return merge
+    # Marked non-deterministic only so the optimizer never copies the call
+    # into both the filter and the projection that read its result.
+    return merge.asNondeterministic()
 
 
 def merge_pairs(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5,
@@ -196,7 +198,7 @@ def trim_pairs(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5,
         offs = ov.find_offsets(list(seq1), list(seq2), min_overlap, max_diff, max_diff_pct)
         return pd.Series([None if o == ov.NO_OFFSET else int(o) for o in offs], dtype="Int32")
 
-    o = pairs.withColumn("offset", offset("seq1", "seq2"))
+    o = pairs.withColumn("offset", offset.asNondeterministic()("seq1", "seq2"))
     through = F.col("offset") < 0
     insert = F.least(F.length("seq1"), F.length("seq2") + F.col("offset"))
     cut1 = F.when(through, insert).otherwise(F.length("seq1"))
@@ -241,7 +243,7 @@ def overlap_correct(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5,
                 rows.append(ov.correct_one(a, qa, b, qb, int(o), hi_q, lo_q))
         return pd.DataFrame(rows, columns=["seq1", "qual1", "seq2", "qual2", "corrected"])
 
-    c = pairs.select(*PAIR_KEY, correct("seq1", "qual1", "seq2", "qual2").alias("c"))
+    c = pairs.select(*PAIR_KEY, correct.asNondeterministic()("seq1", "qual1", "seq2", "qual2").alias("c"))
     return c.select(*PAIR_KEY, "c.seq1", "c.qual1", "c.seq2", "c.qual2",
                     F.col("c.corrected").alias("corrected_bases"))
 
