@@ -10,15 +10,16 @@ are found by pointer jumping.
 Neighbours are found without listing pairs: every barcode emits *masked
 keys* — itself with d positions replaced by a wildcard, for every choice of
 positions. Two equal-length barcodes are within distance d exactly when they
-share such a key. A key's holders differ only at the masked positions, so a
-key group is small (at most |alphabet|^d barcodes); its best-ranked holder is
-the candidate of every other holder, and per barcode the best over its keys
-is one more aggregate.
+share such a key. Keys held by one barcode are dropped (a windowed count on
+the key partitioning); per key the best-ranked holder is an aggregate on the
+same partitioning, and per barcode the best over its keys another, as in the
+deletion-key corrector. A key's holders differ only at the masked positions,
+so no key group exceeds |alphabet|^d barcodes, however hot a sample is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amplicount.functions.poisson import min_parent_table
@@ -50,15 +51,16 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
     g = list(keys)
     bc = counts.select(*g, "barcode", F.col("count").cast("long").alias("count"))
     bc = bc.join(F.broadcast(min_parent_table(bc, rate)), "count")
-    kx = bc.select(*g, "barcode", "count", F.length("barcode").alias("len"),
+    kx = bc.select(*g, "barcode", "count", "min_parent", F.length("barcode").alias("len"),
                    F.explode(masked_keys(F.col("barcode"), d)).alias("key"))
-    # A masked key's holders differ only at the masked positions, so a group
-    # holds at most |alphabet|^d barcodes: collecting it is bounded.
-    me = F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))
-    groups = kx.groupBy(*g, "len", "key").agg(F.collect_list(me).alias("h")).where(F.size("h") >= 2)
-    cand = (groups.select(*g, F.explode("h").alias("me"), F.array_min("h").alias("best"))
-            .where(F.col("best") < F.col("me"))
-            .groupBy(*g, F.col("me.b").alias("barcode")).agg(F.min("best").alias("best")))
+    kx = kx.repartition(*g, "len", "key")
+    holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "len", "key"))
+    shared = _cut(kx.withColumn("h", holders).where(F.col("h") >= 2).drop("h"))
+    best_per_key = shared.groupBy(*g, "len", "key").agg(
+        F.min(F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))).alias("best"))
+    own = F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))
+    cand = (shared.join(best_per_key, g + ["len", "key"]).where(F.col("best") < own)
+            .groupBy(*g, "barcode").agg(F.min("best").alias("best")))
     t = bc.join(cand, g + ["barcode"], "left").withColumn(
         "parent", F.when((-F.col("best.neg")) >= F.col("min_parent"), F.col("best.b")))
     roots, _ = _roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)

@@ -35,7 +35,7 @@ driver only sees one count per round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amplicount.functions.dna import deletion_keys
@@ -89,13 +89,13 @@ def _prepare(counts: DataFrame, g: list[str], rate: float):
     bc = bc.join(F.broadcast(thresholds), "count")
     kx = bc.select(*g, "barcode", "count", "min_parent",
                    F.explode(deletion_keys("barcode")).alias("key"))
-    # Holders of a key are the key itself and its single insertions: at most
-    # (len + 1) x alphabet + 1 barcodes, so collecting a key group is bounded.
-    # Keys with one holder link nothing and are dropped here.
-    groups = kx.groupBy(*g, "key").agg(
-        F.collect_list(F.struct("barcode", "count", "min_parent")).alias("h")).where(F.size("h") >= 2)
-    shared = groups.select(*g, "key", F.explode("h").alias("x")).select(
-        *g, "key", "x.barcode", "x.count", "x.min_parent")
+    # Holders of a key are the key itself and its single insertions, at most
+    # (len + 1) x alphabet + 1 barcodes, so no key group is large. Keys with
+    # one holder link nothing and are dropped; the (sample, key) partitioning
+    # made here is reused by every later join on the key.
+    kx = kx.repartition(*g, "key")
+    holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "key"))
+    shared = kx.withColumn("holders", holders).where(F.col("holders") >= 2).drop("holders")
     return bc, _cut(shared)
 
 
