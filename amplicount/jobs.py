@@ -70,7 +70,8 @@ def read_intake(spark, folder, outdir: str | None = None):
     t = _t(spark, folder)
     out = outdir or work_dir(spark, "intake")
     clean = RD.read_intake(t.seq_reads, t.sample_sheet)
-    clean.write.mode("errorifexists").partitionBy("sample_id").parquet(f"{out}/reads")
+    SK.clustered(clean, ["sample_id", "read_id", "mate"]).write.mode("errorifexists") \
+        .partitionBy("sample_id").parquet(f"{out}/reads")
     RD.quarantine_bad_records(t.seq_reads, t.sample_sheet).write.mode("errorifexists").parquet(
         f"{out}/quarantine")
     schema = "sample_id string, read_id string, mate int, seq string, qual string, lane int, source_file string"

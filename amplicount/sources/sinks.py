@@ -31,9 +31,21 @@ def fasta_export(reads: DataFrame) -> DataFrame:
     return reads.select("sample_id", "mate", "read_id", rec.alias("record"))
 
 
+def clustered(df: DataFrame, keys: list) -> DataFrame:
+    """Range-partition and sort on ``keys`` before a partitioned write.
+
+    Each task then holds a contiguous slice of the key space and writes one
+    file per partition value it holds (files ~ tasks + values, not their
+    product), while sampling still splits one huge sample over many tasks.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def write_records(records: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write ``record`` text under ``path/sample_id=../mate=../``."""
-    w = records.select("sample_id", "mate", "record").write.mode("errorifexists").partitionBy(
+    """Write ``record`` text under ``path/sample_id=../mate=../``, in read order."""
+    ordered = clustered(records, ["sample_id", "mate", "read_id"])
+    w = ordered.select("sample_id", "mate", "record").write.mode("errorifexists").partitionBy(
         "sample_id", "mate")
     if compression:
         w = w.option("compression", compression)
@@ -47,9 +59,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Sorting uses range partitioning, so a large sample's rows are spread over
     several ordered part files instead of one task.
     """
-    if sort_by:
-        keys = [F.col(c) for c in (partition_by or [])] + list(sort_by)
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if sort_by or partition_by:
+        df = clustered(df, [F.col(c) for c in (partition_by or [])] + list(sort_by or []))
     w = df.write.mode("errorifexists").option("header", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
