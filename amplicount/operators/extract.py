@@ -111,14 +111,16 @@ def extract_barcodes(reads: DataFrame, error_rate: float = 0.1, min_overlap: int
     return res.where(F.col("barcode").isNotNull()).drop("read_len")
 
 
-def extraction_reads(seq_reads: DataFrame, sheet: DataFrame, paired: bool = True) -> DataFrame:
-    """The reads barcode extraction works on, with their flanks.
+def extraction_reads(seq_reads: DataFrame, sheet: DataFrame, paired: bool = True,
+                     intake_done: bool = False) -> DataFrame:
+    """The reads barcode extraction works on.
 
     Paired mode: merged pairs of paired samples (after the quality filter)
     plus mate-1 reads of single-end samples. Single-end mode: every sample's
-    mate-1 reads, without filtering or merging.
+    mate-1 reads, without filtering or merging. With ``intake_done`` the
+    first argument already holds the clean reads.
     """
-    reads = intake_by_pair(seq_reads, sheet)
+    reads = seq_reads if intake_done else intake_by_pair(seq_reads, sheet)
     if not paired:
         return reads.where(F.col("mate") == 1).select("sample_id", "read_id", "seq", "qual")
     modes = sample_modes(sheet)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +64,16 @@ def usable_sheet(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
 
 def sample_counts(seq_reads: DataFrame, sheet: DataFrame, constructs: DataFrame,
                   params: RunParams) -> dict[str, DataFrame]:
-    """Intake to barcode counts; returns the intermediate tables by name."""
-    reads = intake_by_pair(seq_reads, sheet)
+    """Intake to barcode counts; returns the intermediate tables by name.
+
+    The intake feeds read statistics, extraction and the dropped-sample
+    report, so it is persisted (memory, spilling to disk) and computed once;
+    a lost executor's blocks are rebuilt from lineage.
+    """
+    reads = intake_by_pair(seq_reads, sheet).persist(StorageLevel.MEMORY_AND_DISK)
     stats = read_stats(reads)
-    ex_in = with_templates(extraction_reads(seq_reads, sheet, params.paired), sheet, constructs)
+    ex_in = with_templates(extraction_reads(reads, sheet, params.paired, intake_done=True),
+                           sheet, constructs)
     extracted = _cut(extract_barcodes(ex_in, params.error_rate, params.min_overlap,
                                       keep_unmatched=True))
     hits = extracted.where(F.col("barcode").isNotNull())
