@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amplicount.functions.poisson import min_parent_table
-from amplicount.operators.correct import _cut, _roots
+from amplicount.operators.correct import find_roots
+from amplicount.session import materialize
 
 MASK = "\u0001"
 
@@ -55,7 +56,7 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
                    F.explode(masked_keys(F.col("barcode"), d)).alias("key"))
     kx = kx.repartition(*g, "len", "key")
     holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "len", "key"))
-    shared = _cut(kx.withColumn("h", holders).where(F.col("h") >= 2).drop("h"))
+    shared = materialize(kx.withColumn("h", holders).where(F.col("h") >= 2).drop("h"))
     best_per_key = shared.groupBy(*g, "len", "key").agg(
         F.min(F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))).alias("best"))
     own = F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))
@@ -63,8 +64,8 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
             .groupBy(*g, "barcode").agg(F.min("best").alias("best")))
     t = bc.join(cand, g + ["barcode"], "left").withColumn(
         "parent", F.when((-F.col("best.neg")) >= F.col("min_parent"), F.col("best.b")))
-    roots, _ = _roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)
-    t = _cut(t.join(roots, g + ["barcode"], "left"))
+    roots, _ = find_roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)
+    t = materialize(t.join(roots, g + ["barcode"], "left"))
     return t.select(*g, "barcode", "count", "parent",
                     F.coalesce("root", "barcode").alias("cluster"),
                     F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))

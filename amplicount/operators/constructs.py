@@ -120,7 +120,7 @@ def attach_template_from_raw(seq_reads: DataFrame, sheet: DataFrame,
     return attach_template(read_intake(seq_reads, sheet), sheet, constructs)
 
 
-# Reference SQL (DuckDB) of flanks and templates.
+# DuckDB SQL stating the same result (checked by the tests): flanks and templates.
 FLANKS_CTE = r"""
 feats AS (SELECT construct, seq, pos, features[pos] AS f
           FROM (SELECT construct, seq, features, unnest(range(1, len(features) + 1)) AS pos FROM constructs)),

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from amplicount.functions.dna import deletion_keys
 from amplicount.functions.poisson import min_parent_table
-from amplicount.session import ensure_checkpoint_dir
+from amplicount.session import materialize
 
 CENTROID = "centroid"
 CORRECTED = "corrected"
@@ -48,12 +48,6 @@ EXCLUDED_ERROR = "excluded error"
 EXCLUDED_LOW = "excluded low count"
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise and cut the lineage in the session's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _earlier(c1, b1, c2, b2):
     """(c1, b1) is visited before (c2, b2): higher count, then smaller barcode."""
     return (c1 > c2) | ((c1 == c2) & (b1 < b2))
@@ -96,7 +90,7 @@ def _prepare(counts: DataFrame, g: list[str], rate: float):
     kx = kx.repartition(*g, "key")
     holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "key"))
     shared = kx.withColumn("holders", holders).where(F.col("holders") >= 2).drop("holders")
-    return bc, _cut(shared)
+    return bc, materialize(shared)
 
 
 def _delta_keys(barcodes: DataFrame, g: list[str]) -> DataFrame:
@@ -118,11 +112,11 @@ def _register_low(shared: DataFrame, g: list[str], min_centroid: int):
             .where(F.col("p_count") >= F.col("min_parent"))
             .select(*g, "barcode", "count").distinct()
         )
-        new = _cut(hits.join(registered, g + ["barcode"], "left_anti"))
+        new = materialize(hits.join(registered, g + ["barcode"], "left_anti"))
         rounds += 1
         if new.isEmpty():
             break
-        registered = _cut(registered.unionByName(new))
+        registered = materialize(registered.unionByName(new))
         delta = _delta_keys(new, g)
     return registered, rounds
 
@@ -144,16 +138,16 @@ def _best_candidates(bc: DataFrame, shared: DataFrame, registered_low: DataFrame
     )
 
 
-def _roots(edges: DataFrame, g: list[str]):
+def find_roots(edges: DataFrame, g: list[str]):
     """Pointer jumping: (keys, barcode, root, depth) for every barcode with a parent."""
-    e = _cut(edges.select(*g, "barcode", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
+    e = materialize(edges.select(*g, "barcode", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
     rounds = 0
     while True:
         nxt = e.select(*g, F.col("barcode").alias("anc"), F.col("anc").alias("anc2"),
                        F.col("dist").alias("dist2"))
         j = e.join(nxt, g + ["anc"], "left")
         moved = F.col("anc2").isNotNull()
-        e2 = _cut(j.select(*g, "barcode", F.coalesce("anc2", "anc").alias("anc"),
+        e2 = materialize(j.select(*g, "barcode", F.coalesce("anc2", "anc").alias("anc"),
                            (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
                            moved.alias("moved")))
         rounds += 1
@@ -178,7 +172,7 @@ def correction_table(counts: DataFrame, min_centroid: int = 2, max_edits: int =
         "passed",
         F.when(F.col("candidate").isNotNull(), F.col("candidate_count") >= F.col("min_parent")),
     ).withColumn("parent", F.when(F.col("passed"), F.col("candidate")))
-    roots, _ = _roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)
+    roots, _ = find_roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)
     t = t.join(roots, g + ["barcode"], "left")
     has_parent = F.col("parent").isNotNull()
     close = F.levenshtein(F.col("root"), F.col("barcode"), max_edits) >= 0
@@ -195,7 +189,7 @@ def correction_table(counts: DataFrame, min_centroid: int = 2, max_edits: int =
         F.when(F.col("status") == CENTROID, F.col("barcode"))
         .when(F.col("status") == CORRECTED, F.col("root")),
     )
-    return _cut(t.select(*g, "barcode", "count", "candidate", "candidate_count", "passed",
+    return materialize(t.select(*g, "barcode", "count", "candidate", "candidate_count", "passed",
                          "parent", F.col("depth").cast("int").alias("depth"), "root",
                          "status", "corrected"))
 
@@ -295,7 +289,7 @@ def correction_sweep(counts: DataFrame, min_centroids=(1, 2, 5), max_edits: int
     return out
 
 
-# Reference SQL (DuckDB) of the deletion neighbourhood and the similarity join.
+# DuckDB SQL stating the same result (checked by the tests): the deletion neighbourhood and the similarity join.
 DELETION_KEYS_CTE = """
 bcs AS (SELECT DISTINCT sample_id, barcode FROM bc_tallies),
 dk AS (SELECT DISTINCT sample_id, barcode, unnest(CASE WHEN length(barcode) = 0 THEN [''] ELSE

@@ -75,11 +75,11 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list, name: str =
     per-(task, group) sizes gives each task's offset for that group. The
     range-partitioned data is checkpointed so both uses see the same layout.
     """
-    from amplicount.operators.correct import _cut
+    from amplicount.session import materialize
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(g) for g in group] + list(order)
-    placed = _cut(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    placed = materialize(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
                   .withColumn("_part", F.spark_partition_id()))
     local = F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order))
     sizes = placed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_size"))
@@ -121,7 +121,7 @@ def dropped_samples(sheet: DataFrame, counts: DataFrame, reads: DataFrame) -> Da
         "sample_id", F.coalesce("reads_in", F.lit(0)).cast("long").alias("reads_in"))
 
 
-# Reference SQL (DuckDB) of frequencies and cutoffs over stored counts, at the
+# DuckDB SQL stating the same result (checked by the tests): frequencies and cutoffs over stored counts, at the
 # default parameters (cutoff 2; histogram cutoff 5 and width 10).
 COUNTS_CTE = """
 c AS (SELECT sample_id, barcode, sum(count)::BIGINT AS n FROM bc_tallies GROUP BY sample_id, barcode),

@@ -282,5 +282,5 @@ WHERE length(barcode) BETWEEN 20 AND 60 GROUP BY sample_id, barcode
 """)
 
 
-# Reference SQL (DuckDB) of the exact-flank counts.
+# DuckDB SQL stating the same result (checked by the tests): the exact-flank counts.
 EXACT_BARCODE_COUNTS_SQL = _exact_sql()

@@ -279,7 +279,7 @@ def _with_intake(body: str) -> str:
     return "WITH " + INTAKE_CTE + body
 
 
-# Reference SQL (DuckDB) of pairing, filtering and statistics.
+# DuckDB SQL stating the same result (checked by the tests): pairing, filtering and statistics.
 PAIR_MATES_SQL = _with_intake("""
 SELECT a.sample_id, a.read_id, a.seq AS seq1, a.qual AS qual1, b.seq AS seq2, b.qual AS qual2
 FROM intake a JOIN intake b ON a.sample_id = b.sample_id AND a.read_id = b.read_id

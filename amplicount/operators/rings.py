@@ -70,7 +70,7 @@ def _votes_sql(s: str) -> str:
     return f"list_sort(list_filter([{terms}], lambda v: v IS NOT NULL))"
 
 
-# Reference SQL (DuckDB) of the rotation at the defaults (200-base anchors,
+# DuckDB SQL stating the same result (checked by the tests): the rotation at the defaults (200-base anchors,
 # ten 20-mers, five votes).
 REORIENT_CIRCULAR_SQL = f"""
 WITH r AS (SELECT rr.sample_id, rr.read_id, rr.seq, a.orientation_seq AS anchor,

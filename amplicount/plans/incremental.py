@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amplicount.operators.correct import _cut
+from amplicount.session import materialize
 from amplicount.plans.run import FREQ_SCHEMA, RunParams, correct_and_freq, sample_counts, usable_sheet
 from amplicount.sources import store
 from amplicount.sources.samplesheet import samplesheet_scan
@@ -36,7 +36,7 @@ def _stage(spark: SparkSession, root: str, samples: DataFrame, compute, schema:
     todo = samples.select("sample_id").distinct().join(done, "sample_id", "left_anti")
     # Fixed once, in the shared checkpoint folder, so the computed data and
     # the completion list of this attempt name the same samples.
-    todo = _cut(todo)
+    todo = materialize(todo)
     if not todo.isEmpty():
         attempt = store.new_attempt(root)
         store.commit_attempt(spark, attempt, compute(todo), todo)
@@ -134,5 +134,5 @@ def _upsert_sql() -> str:
             "UNION ALL SELECT sample_id, barcode, count FROM inc")
 
 
-# Reference SQL (DuckDB): stored counts with every incoming sample replaced.
+# DuckDB SQL stating the same result (checked by the tests): stored counts with every incoming sample replaced.
 UPSERT_SAMPLE_COUNTS_SQL = _upsert_sql()

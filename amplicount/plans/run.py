@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from amplicount.operators import correct as C
 from amplicount.operators import counting
-from amplicount.operators.correct import _cut
+from amplicount.session import materialize
 from amplicount.operators.extract import (
     barcode_counts, barcode_stats, extract_barcodes, extraction_reads, extraction_report,
     length_filter, with_templates,
@@ -74,11 +74,11 @@ def sample_counts(seq_reads: DataFrame, sheet: DataFrame, constructs: DataFrame,
     stats = read_stats(reads)
     ex_in = with_templates(extraction_reads(reads, sheet, params.paired, intake_done=True),
                            sheet, constructs)
-    extracted = _cut(extract_barcodes(ex_in, params.error_rate, params.min_overlap,
+    extracted = materialize(extract_barcodes(ex_in, params.error_rate, params.min_overlap,
                                       keep_unmatched=True))
     hits = extracted.where(F.col("barcode").isNotNull())
     filtered = length_filter(hits, params.min_bc_len, params.max_bc_len)
-    counts = _cut(barcode_counts(filtered))
+    counts = materialize(barcode_counts(filtered))
     return {
         "reads": reads, "read_stats": stats, "extracted_all": extracted, "extracted": hits,
         "filtered": filtered, "barcode_stats": barcode_stats(extracted, params.min_bc_len,

@@ -103,3 +103,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df):
+    """Materialise ``df`` and cut its lineage in the shared checkpoint folder.
+
+    A reliable checkpoint: the data survives the loss of any executor, and
+    long iterative plans (fixpoint rounds, pointer jumping) stay short.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -28,7 +28,7 @@ def read_count_files(spark, path: str, sep: str = "\t") -> DataFrame:
     return df.select(sample.alias("sample_id"), "barcode", "count")
 
 
-# Reference SQL (DuckDB) of the stored-count scan.
+# DuckDB SQL stating the same result (checked by the tests): the stored-count scan.
 COUNT_TABLE_SCAN_SQL = """
 SELECT sample_id, barcode, sum(count)::BIGINT AS count FROM bc_tallies GROUP BY sample_id, barcode
 """

@@ -127,7 +127,7 @@ def duplicate_read_report(seq_reads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the intake rules; shared by the
+# DuckDB SQL (tables as views) for the intake rules, checked by the tests; shared by the
 # checks of every query that starts from clean reads.
 INTAKE_CTE = r"""
 known AS (SELECT DISTINCT sample_id FROM sample_sheet WHERE sample_id IS NOT NULL),

@@ -86,7 +86,7 @@ def check_inputs(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
     return []
 
 
-# Reference SQL (DuckDB) for the default paired mode.
+# DuckDB SQL stating the same result (checked by the tests): for the default paired mode.
 SAMPLESHEET_SCAN_SQL = """
 SELECT DISTINCT sample_id, r1, r2, construct, true AS paired FROM sample_sheet
 """

@@ -126,7 +126,7 @@ def _export_sql(record: str, where: str) -> str:
     return "WITH " + INTAKE_CTE + f"SELECT sample_id, mate, read_id, {record} AS record FROM intake {where}"
 
 
-# Reference SQL (DuckDB) of the text records.
+# DuckDB SQL stating the same result (checked by the tests): the text records.
 FASTQ_EXPORT_SQL = _export_sql("'@' || read_id || chr(10) || seq || chr(10) || '+' || chr(10) || qual",
                                "WHERE qual IS NOT NULL")
 FASTA_EXPORT_SQL = _export_sql("'>' || read_id || chr(10) || seq", "")
