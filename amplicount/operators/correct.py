@@ -116,7 +116,8 @@ def _register_low(shared: DataFrame, g: list[str], min_centroid: int):
         rounds += 1
         if new.isEmpty():
             break
-        registered = materialize(registered.unionByName(new))
+        # A union of checkpointed rounds: its lineage stays one scan per round.
+        registered = registered.unionByName(new)
         delta = _delta_keys(new, g)
     return registered, rounds
 
