@@ -158,11 +158,27 @@ def find_downstream(reads: list[str], flank: str, error_rate: float, min_overlap
     return align_hanging_end(R, n, flank, error_rate, min_overlap, prefer_left=True)
 
 
+# Reads aligned per NumPy pass: bounds a Python worker's memory to a few tens
+# of MB whatever the Arrow batch size.
+CHUNK = 1024
+
+
 def linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_overlap: int):
     """Find ``up``, then ``dn`` in the rest of each read.
 
     Returns lists (total score or None, barcode start, barcode end).
     """
+    if len(reads) > CHUNK:
+        out: tuple[list, list, list] = ([], [], [])
+        for i in range(0, len(reads), CHUNK):
+            part = _linked_search(reads[i:i + CHUNK], up, dn, error_rate, min_overlap)
+            for acc, got in zip(out, part):
+                acc.extend(got)
+        return out
+    return _linked_search(reads, up, dn, error_rate, min_overlap)
+
+
+def _linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_overlap: int):
     us, _, ue = find_upstream(reads, up, error_rate, min_overlap)
     found = us > NEG // 2
     rests = [r[int(e):] if f else "" for r, e, f in zip(reads, ue, found)]
