@@ -139,23 +139,61 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     return best
 
 
+def _seeded(reads: list[str], flank: str, k: int) -> np.ndarray:
+    """Reads that may hold a full match of ``flank`` with at most ``k`` edits.
+
+    Pigeonhole: cut the flank into k+1 pieces; k edits spoil at most k of
+    them, so a full match keeps one piece verbatim. Reads without any piece
+    can only hold partial matches at their ends. Flanks with IUPAC codes are
+    not filtered.
+    """
+    if not flank or set(flank) - set("ACGT"):
+        return np.ones(len(reads), dtype=bool)
+    cuts = np.linspace(0, len(flank), k + 2).round().astype(int)
+    pieces = [flank[a:b] for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+    return np.fromiter((any(p in r for p in pieces) for r in reads), dtype=bool, count=len(reads))
+
+
+def _search(reads: list[str], flank: str, error_rate: float, min_overlap: int, upstream: bool):
+    """(score, start, end) per read; seedless reads only scan their flank-side end."""
+    n = len(reads)
+    score = np.full(n, NEG, np.int64)
+    st = np.zeros(n, np.int64)
+    en = np.zeros(n, np.int64)
+    k = int(math.floor(error_rate * len(flank) + 1e-9))
+    seeded = _seeded(reads, flank, k)
+    span = len(flank) - 1 + k  # the longest read stretch a partial match can cover
+    for mask, narrow in ((seeded, False), (~seeded, True)):
+        idx = np.flatnonzero(mask)
+        if idx.size == 0:
+            continue
+        if upstream:
+            sub = [reads[i][:span] if narrow else reads[i] for i in idx]
+            R, lens = pack([r[::-1] for r in sub])
+            sc, a, b = align_hanging_end(R, lens, flank[::-1], error_rate, min_overlap, prefer_left=False)
+            a, b = lens - b, lens - a
+        else:
+            offs = np.array([max(len(reads[i]) - span, 0) if narrow else 0 for i in idx], dtype=np.int64)
+            sub = [reads[i][o:] for i, o in zip(idx, offs)]
+            R, lens = pack(sub)
+            sc, a, b = align_hanging_end(R, lens, flank, error_rate, min_overlap, prefer_left=True)
+            a, b = a + offs, b + offs
+        score[idx], st[idx], en[idx] = sc, a, b
+    return score, st, en
+
+
 def find_upstream(reads: list[str], flank: str, error_rate: float, min_overlap: int):
     """Best match of an upstream flank; it may hang off the read start.
 
     Solved as a downstream search on reversed strings, with the tie rule
     mirrored so that the leftmost match in the original read still wins.
     """
-    rev = [r[::-1] for r in reads]
-    R, n = pack(rev)
-    score, st, en = align_hanging_end(R, n, flank[::-1], error_rate, min_overlap,
-                                      prefer_left=False)
-    return score, n - en, n - st
+    return _search(reads, flank, error_rate, min_overlap, upstream=True)
 
 
 def find_downstream(reads: list[str], flank: str, error_rate: float, min_overlap: int):
     """Best match of a downstream flank; it may hang off the read end."""
-    R, n = pack(reads)
-    return align_hanging_end(R, n, flank, error_rate, min_overlap, prefer_left=True)
+    return _search(reads, flank, error_rate, min_overlap, upstream=False)
 
 
 # Reads aligned per NumPy pass: bounds a Python worker's memory to a few tens

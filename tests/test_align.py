@@ -53,7 +53,7 @@ def brute(read, flank, rate, min_overlap, upstream):
     return min(cands, key=lambda c: (-c[0], c[1], c[2]))
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(st.text("ACG", min_size=0, max_size=11), st.text("ACGN", min_size=3, max_size=7),
        st.sampled_from([0.1, 0.2, 0.34]), st.sampled_from([1, 2, 3]))
 def test_downstream_matches_brute_force(read, flank, rate, min_overlap):
@@ -63,7 +63,7 @@ def test_downstream_matches_brute_force(read, flank, rate, min_overlap):
     assert got == want
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(st.text("ACG", min_size=0, max_size=11), st.text("ACGN", min_size=3, max_size=7),
        st.sampled_from([0.1, 0.2, 0.34]), st.sampled_from([1, 2, 3]))
 def test_upstream_matches_brute_force(read, flank, rate, min_overlap):
@@ -71,3 +71,16 @@ def test_upstream_matches_brute_force(read, flank, rate, min_overlap):
     want = brute(read, flank, rate, min_overlap, upstream=True)
     got = None if s[0] <= align.NEG // 2 else (int(s[0]), int(a[0]), int(b[0]))
     assert got == want
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.text("ACGT", min_size=15, max_size=32), st.text("ACGT", min_size=8, max_size=10),
+       st.sampled_from([0.1, 0.2]), st.booleans())
+def test_long_reads_with_and_without_seeds(read, flank, rate, upstream):
+    # Longer made-up reads, mostly without any flank piece, so the narrowed
+    # end-only search is the one that runs.
+    fn = align.find_upstream if upstream else align.find_downstream
+    s, a, b = fn([read], flank, rate, 3)
+    want = brute(read, flank, rate, 3, upstream=upstream)
+    got = None if s[0] <= align.NEG // 2 else (int(s[0]), int(a[0]), int(b[0]))
+    assert got == want
