@@ -85,7 +85,7 @@ def publish_run(out: dict[str, DataFrame], outdir: str, params) -> list[tuple[st
         written.append((name, f"{d}/{name}"))
 
     put("missing_inputs", out["missing_inputs"])
-    put("read_stats", out["read_stats"], partition_by=["sample_id"])
+    put("read_stats", out["read_stats"], partition_by=["sample_id", "mate"])
     put("barcode_stats", out["barcode_stats"], partition_by=["sample_id"])
     put("extraction_report", out["extraction_report"], partition_by=["sample_id"])
     put("barcode_counts", out["counts"], partition_by=["sample_id"], sort_by=[F.col("barcode")])
