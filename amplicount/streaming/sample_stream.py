@@ -5,7 +5,8 @@ arrival; late and re-delivered chunks included). A Structured Streaming
 query reads the folder and, per micro-batch (``foreachBatch``):
 
 1. keeps the batch's records of known samples that are well formed and
-   stores them as one attempt named by the batch id;
+   stores them as one attempt named by the batch id (each try of a batch
+   writes its own folder; the first one committed is the one kept);
 2. recomputes the result of every sample touched by the batch from *all*
    stored records of that sample, applying the usual intake rules (one
    record per read key, earliest landing first), and stores it as an
@@ -13,8 +14,9 @@ query reads the folder and, per micro-batch (``foreachBatch``):
 
 Each attempt is committed by a marker written after its data. A batch that
 is replayed after a failure (Spark replays the uncommitted batch from its
-checkpoint) rewrites the same attempt folders, and because results are
-recomputed from the deduplicated records rather than incremented, nothing
+checkpoint) either finds its committed attempt and reuses it, or writes a new
+one beside the abandoned, unmarked folder, which readers ignore. Results are
+recomputed from the deduplicated records rather than incremented, so nothing
 is ever counted twice. There is no watermark cut-off: a chunk that lands
 days late simply touches its sample again.
 
@@ -24,6 +26,7 @@ it.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +44,31 @@ STATS_SCHEMA = ("sample_id string, mate int, num_seqs bigint, sum_len bigint, mi
                 "avg_len double, max_len int")
 
 
-def _attempt(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/attempt={batch_id:012d}"
+def _batch_prefix(batch_id: int) -> str:
+    return f"attempt={batch_id:012d}-"
 
 
-def _write_attempt(spark, path: str, data: DataFrame, samples: DataFrame) -> None:
-    if store.exists(spark, f"{path}/{store.MARKER}"):
-        return
-    data.write.mode("overwrite").partitionBy("sample_id").parquet(f"{path}/data")
-    samples.select("sample_id").distinct().write.mode("overwrite").parquet(f"{path}/done")
-    store.touch(spark, f"{path}/{store.MARKER}")
+def _committed_for_batch(spark, root: str, batch_id: int) -> str | None:
+    """The committed attempt of ``batch_id`` under ``root``, if there is one."""
+    for a in store.committed_attempts(spark, root):
+        if a.rsplit("/", 1)[-1].startswith(_batch_prefix(batch_id)):
+            return a
+    return None
+
+
+def _write_attempt(spark, root: str, batch_id: int, data: DataFrame, samples: DataFrame) -> str:
+    """Commit one try of a batch, unless an earlier try already committed it.
+
+    Every try writes a fresh folder (batch id plus a random suffix), so a
+    replay never overwrites or removes what an interrupted try left behind;
+    readers only see folders whose marker was written.
+    """
+    done = _committed_for_batch(spark, root, batch_id)
+    if done:
+        return done
+    path = f"{root.rstrip('/')}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:8]}"
+    store.commit_attempt(spark, path, data, samples)
+    return path
 
 
 def stored_records(spark: SparkSession, root: str) -> DataFrame:
@@ -91,13 +109,12 @@ def run_sample_stream(spark: SparkSession, landing: str, sheet: DataFrame, root:
         s = batch.sparkSession
         recs = batch.join(known, "sample_id", "left_semi").where(
             F.col("qual").isNull() | (F.length("qual") == F.length("seq")))
-        path = _attempt(f"{root}/records", batch_id)
-        _write_attempt(s, path, recs, recs)
+        path = _write_attempt(s, f"{root}/records", batch_id, recs, recs)
         touched = s.read.parquet(f"{path}/done")
         if touched.isEmpty():
             return
         mine = stored_records(s, root).join(touched, "sample_id", "left_semi")
-        _write_attempt(s, _attempt(f"{root}/result", batch_id), job(mine), touched)
+        _write_attempt(s, f"{root}/result", batch_id, job(mine), touched)
 
     stream = (spark.readStream.schema(SEQ_READS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))

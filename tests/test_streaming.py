@@ -24,6 +24,9 @@ def test_stream_matches_batch_and_restarts(spark, data_root):
     days = [r.d for r in reads.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
     half = days[: max(1, len(days) // 2)]
     _land(reads.where(F.to_date("landed_at").isin(half)), landing, "c0")
+    # A try of batch 0 that died before committing: made-up rows, no marker.
+    junk = reads.limit(5).withColumn("seq", F.lit("ACGT"))
+    junk.write.partitionBy("sample_id").parquet(f"{base}/store/records/attempt=000000000000-deadbeef/data")
     S.streaming_barcode_counts(spark, f"{landing}/*", t.sample_sheet, t.constructs, f"{base}/store")
     # later: the rest lands, plus a re-delivered copy of the first chunk
     _land(reads.where(~F.to_date("landed_at").isin(half)), landing, "c1")
