@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from amplicount.operators.extract import exact_barcode_counts
 from amplicount.operators.pairs import read_stats
+from amplicount.session import materialize
 from amplicount.sources import store
 from amplicount.sources.reads import known_samples, read_intake
 
@@ -71,8 +72,20 @@ def _write_attempt(spark, root: str, batch_id: int, data: DataFrame, samples: Da
     return path
 
 
+FULL = "_FULL"
+
+
+def _live_attempts(spark, root: str) -> list[str]:
+    """Committed attempts from the newest full (compacted) one onwards."""
+    parts = store.committed_attempts(spark, root)
+    for i in range(len(parts) - 1, -1, -1):
+        if store.exists(spark, f"{parts[i]}/{FULL}"):
+            return parts[i:]
+    return parts
+
+
 def stored_records(spark: SparkSession, root: str) -> DataFrame:
-    parts = store.committed_attempts(spark, f"{root}/records")
+    parts = _live_attempts(spark, f"{root}/records")
     out = spark.createDataFrame([], SEQ_READS_SCHEMA)
     for a in parts:
         out = out.unionByName(spark.read.schema(SEQ_READS_SCHEMA).parquet(f"{a}/data"))
@@ -81,7 +94,7 @@ def stored_records(spark: SparkSession, root: str) -> DataFrame:
 
 def current_result(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Per sample, the rows of the newest committed result attempt holding it."""
-    parts = store.committed_attempts(spark, f"{root}/result")
+    parts = _live_attempts(spark, f"{root}/result")
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     data = spark.createDataFrame([], schema + ", _v int")
     done = spark.createDataFrame([], "sample_id string, _v int")
@@ -92,6 +105,51 @@ def current_result(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return data.join(latest, ["sample_id", "_v"]).select(*cols)
 
 
+def _last_batch(spark, root: str) -> int:
+    names = [a.rsplit("/", 1)[-1] for a in store.committed_attempts(spark, root)]
+    ids = [int(n[len("attempt="):len("attempt=") + 12]) for n in names if n.startswith("attempt=")]
+    return max(ids) if ids else -1
+
+
+def compact(spark: SparkSession, root: str, schema: str) -> None:
+    """Fold the stream's stored attempts into one full attempt per table.
+
+    Records keep, per read key, only the record the intake rule would choose
+    (the rule is a minimum, so choosing again later gives the same answer),
+    in its raw form; results keep each sample's newest rows. The full attempt
+    is named after the last batch it covers, so later batches sort after it,
+    and readers start from it. Nothing is removed: older attempts stay on
+    disk and simply stop being read. Run it between stream runs.
+    """
+    from amplicount.functions.dna import strip_mate_suffix
+
+    rec_root, res_root = f"{root}/records", f"{root}/result"
+    recs = stored_records(spark, root)
+    rec = F.struct("landed_at", "seq", F.col("qual").isNull().alias("qn"), "qual", "lane",
+                   "source_file", "read_id")
+    chosen = (recs.withColumn("_k", strip_mate_suffix("read_id"))
+              .groupBy("sample_id", "_k", "mate").agg(F.min(rec).alias("r"))
+              .select("sample_id", "r.read_id", "mate", "r.seq", "r.qual", "r.lane",
+                      "r.source_file", "r.landed_at"))
+    result = current_result(spark, root, schema)
+    for tree, data, samples in ((rec_root, chosen, chosen), (res_root, result, None)):
+        last = _last_batch(spark, tree)
+        if last < 0:
+            continue
+        if samples is None:
+            parts = _live_attempts(spark, tree)
+            samples = spark.createDataFrame([], "sample_id string")
+            for a in parts:
+                samples = samples.unionByName(spark.read.parquet(f"{a}/done").select("sample_id"))
+        path = f"{tree}/{_batch_prefix(last)}~full-{uuid.uuid4().hex[:8]}"
+        data = materialize(data)
+        samples = materialize(samples.select("sample_id").distinct())
+        data.write.mode("errorifexists").partitionBy("sample_id").parquet(f"{path}/data")
+        samples.write.mode("errorifexists").parquet(f"{path}/done")
+        store.touch(spark, f"{path}/{FULL}")
+        store.touch(spark, f"{path}/{store.MARKER}")
+
+
 def run_sample_stream(spark: SparkSession, landing: str, sheet: DataFrame, root: str,
                       job: Callable[[DataFrame], DataFrame], schema: str,
                       checkpoint: str | None = None, files_per_batch: int = 1,

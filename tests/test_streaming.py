@@ -47,3 +47,22 @@ def test_stream_read_stats(spark, data_root):
     got = S.streaming_read_stats(spark, f"{base}/landing/*", t.sample_sheet, f"{base}/store")
     want = read_stats(read_intake(t.seq_reads, t.sample_sheet))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_compaction_keeps_the_answer(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    reads = t.seq_reads
+    base = tempfile.mkdtemp(prefix="stream-compact-")
+    landing = f"{base}/landing"
+    days = [r.d for r in reads.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    half = days[: max(1, len(days) // 2)]
+    _land(reads.where(F.to_date("landed_at").isin(half)), landing, "c0")
+    _land(reads.where(F.to_date("landed_at").isin(half)), landing, "c1")
+    S.streaming_barcode_counts(spark, f"{landing}/*", t.sample_sheet, t.constructs, f"{base}/store")
+    S.compact(spark, f"{base}/store", S.COUNT_SCHEMA)
+    _land(reads.where(~F.to_date("landed_at").isin(half)), landing, "c2")
+    got = S.streaming_barcode_counts(spark, f"{landing}/*", t.sample_sheet, t.constructs, f"{base}/store")
+    want = exact_barcode_counts(read_intake(reads, t.sample_sheet), t.sample_sheet, t.constructs)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    live = S._live_attempts(spark, f"{base}/store/records")
+    assert "~full-" in live[0] and len(live) == 2
