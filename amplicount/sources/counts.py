@@ -18,13 +18,15 @@ def read_count_files(spark, path: str, sep: str = "\t") -> DataFrame:
     """Headerless ``barcode<TAB>count`` files, one per sample.
 
     The sample is the name of the file's parent folder
-    (``<root>/<sample>/counts.tsv``), taken from the file metadata column.
+    (``<root>/<sample>/counts.tsv``, or ``<root>/sample_id=<sample>/...`` as
+    Spark's partitioned writers name it), taken from the file metadata column.
     """
     df = (
         spark.read.schema("barcode string, count long").option("sep", sep)
         .option("header", "false").csv(path)
     )
-    sample = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    sample = F.regexp_replace(folder, "^sample_id=", "")
     return df.select(sample.alias("sample_id"), "barcode", "count")
 
 
