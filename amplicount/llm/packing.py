@@ -14,6 +14,7 @@ packed once each.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -40,6 +41,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -51,11 +53,13 @@ class WordEncoder:
         for w in words:
             stem, mark = (w[:-1], w[-1:]) if w[-1:] in (b".", b",") else (w, b"")
             parts[w] = (stem.lower(), mark) if stem.isalpha() else (w, b"")
-        new = list({x for pair in parts.values() for x in pair if x}.difference(self.stems))
-        coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-        cuts = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1)).tolist()
-        ids = np.array(coded.ids, "<u4").tobytes()
-        self.stems.update((w, ids[4 * a:4 * b]) for w, a, b in zip(new, cuts, cuts[1:], strict=False))
+        new = {x for pair in parts.values() for x in pair if x}.difference(self.stems)
+        plain = {w for w in new if w.isalpha()}  # lower-case ASCII letters are one word to the model
+        for w in plain:
+            self.stems[w] = np.array([t.id for t in self.tokenizer.model.tokenize(w.decode())], "<u4").tobytes()
+        rest = list(new - plain)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.stems.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(rest, coded, strict=True))
         self.words.update((w, self.stems[stem] + (self.stems[mark] if mark else b"")) for w, (stem, mark) in parts.items())
 
     def ids(self, text: str | None) -> bytes:
