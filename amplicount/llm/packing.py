@@ -16,7 +16,9 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -32,12 +34,24 @@ MAX_ITEMS = 100_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _Letters(dict):
+    """What the tokenizer's model reads for each letter, or NUL where it isn't one letter there."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = parts[0][0] if len(parts) == 1 else "\0"
+        return self[code]
+
+
 class WordEncoder:
     """Token ids of whole texts, from the ids of their blank-separated words.
 
-    Right for tokenizers that lower-case, drop white space and never join a
-    word with what stands beside it. Each word is encoded once and then looked
-    up, ASCII words without their case and a last comma or full stop.
+    Right for tokenizers that drop white space, never join a word with what
+    stands beside it, and take a run of letters as one word. Each word is
+    encoded once and then looked up, without its case and a last comma or stop.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,22 +59,29 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = _Letters(self.tokenizer)
         self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+        """Encode new words: runs of letters by the model alone, others in full."""
+        tokenize, stems, others = self.tokenizer.model.tokenize, self.stems, []
         for w in words:
-            stem, mark = (w[:-1], w[-1:]) if w[-1:] in (b".", b",") else (w, b"")
-            parts[w] = (stem.lower(), mark) if stem.isalpha() else (w, b"")
-        new = {x for pair in parts.values() for x in pair if x}.difference(self.stems)
-        plain = {w for w in new if w.isalpha()}  # lower-case ASCII letters are one word to the model
-        for w in plain:
-            self.stems[w] = np.array([t.id for t in self.tokenizer.model.tokenize(w.decode())], "<u4").tobytes()
-        rest = list(new - plain)
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        self.stems.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(rest, coded, strict=True))
-        self.words.update((w, self.stems[stem] + (self.stems[mark] if mark else b"")) for w, (stem, mark) in parts.items())
+            text = w.decode()
+            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
+            read = stem.translate(self.letters) if stem.isalpha() and is_normalized("NFC", stem) else "\0"
+            if "\0" in read:
+                others.append(w)
+                continue
+            if (ids := stems.get(read)) is None:
+                ids = stems[read] = array("I", [t.id for t in tokenize(read)]).tobytes()
+            self.words[w] = ids + self.marks[mark]
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.words.update((w, array("I", c.ids).tobytes()) for w, c in zip(others, coded, strict=True))
+
+    @functools.cached_property
+    def marks(self) -> dict[str, bytes]:
+        return {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ".", ",")}
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
