@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amplicount.llm.common import row_key, sortable_id, wrapped
+from amplicount.operators.joins import small_side
 from amplicount.session import materialize
 
 #: Words of a group whose hash may be a minimiser: long enough to be rare.
@@ -96,8 +97,11 @@ def _cut(packed: bytes, window: int) -> list[bytes]:
 _FIRSTS = "least long, run long, firsts array<struct<a:long,b:long,first:long>>"
 
 
-def _first_documents(strings: DataFrame, window: int, max_bucket: int) -> DataFrame:
-    """The smallest document id of each window, by ranges of windows of each string."""
+def _first_documents(strings: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
+    """The smallest document id of each window, by ranges of windows of each string.
+
+    Strings of the minimisers in ``crowded`` are dealt out by window.
+    """
 
     def ranges(firsts: list[int]) -> list[dict]:
         out: list[dict] = []
@@ -138,12 +142,12 @@ def _first_documents(strings: DataFrame, window: int, max_bucket: int) -> DataFr
     def window_hashes(packed: pd.Series) -> pd.Series:
         return pd.Series([[xxhash.xxh3_128_digest(w) for w in _cut(p, window)] for p in packed])
 
-    crowded = materialize(strings.groupBy("least").count().where(F.col("count") > max_bucket).select("least"))
-    usual = strings.join(crowded, "least", "left_anti").select("least", "run", "packed", "first", "last")
+    few = small_side(crowded, 200_000)
+    usual = strings.join(few, "least", "left_anti").select("least", "run", "packed", "first", "last")
     usual = usual.repartition("least").sortWithinPartitions("least").mapInPandas(count, _FIRSTS)
     if crowded.isEmpty():
         return usual
-    alone = strings.join(crowded, "least", "left_semi").select(
+    alone = strings.join(few, "least", "left_semi").select(
         "least", "run", "first", F.posexplode(window_hashes("packed")).alias("a", "w"))
     least_id = alone.groupBy("w").agg(F.min("first").alias("least_id"))
     each = F.struct(F.col("a").cast("long").alias("a"), (F.col("a") + 1).cast("long").alias("b"),
@@ -168,8 +172,10 @@ def repeated_ranges(docs: DataFrame, window: int = 50, max_bucket: int = 5_000)
 
     packed = _runs(docs, window, "id long, least long, packed binary", strings)
     packed = packed.groupBy("least", "packed").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    packed = materialize(packed.select("*", F.xxhash64("packed").alias("run")))
-    firsts = _first_documents(packed, window, max_bucket)
+    packed = packed.select("*", F.xxhash64("packed").alias("run"))
+    crowded = (runs.select("least", "run").distinct().groupBy("least").count()
+               .where(F.col("count") > max_bucket).select("least"))
+    firsts = _first_documents(packed, materialize(crowded), window)
     earlier = F.filter("firsts", lambda r: r["first"] < F.col("id"))
     gone = F.transform(earlier, lambda r: F.struct((F.col("start") + r["a"]).alias("start"),
                                                    (F.col("start") + r["b"] + window - 1).alias("end")))
