@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from amplicount.session import materialize
 
 #: Encoded words kept by a worker process; beyond this number it starts again.
-MAX_WORDS = 400_000
+MAX_WORDS = 150_000
 #: Items that a task packs at a time.
 MAX_ITEMS = 100_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
