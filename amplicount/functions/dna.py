@@ -83,7 +83,7 @@ def deletion_keys(barcode) -> Column:
 
 def is_acgt(barcode) -> Column:
     """Non-empty and made only of upper-case A, C, G and T."""
-    return _col(barcode).rlike("^[ACGT]+$")
+    return _col(barcode).rlike(r"^[ACGT]+\z")
 
 
 def rank_key(count, barcode) -> Column:

@@ -94,7 +94,7 @@ NO_OFFSET = np.iinfo(np.int64).min
 def merge_one(a: str, qa: str | None, s2: str, q2: str | None, s: int):
     """Merged (seq, qual) of one pair at offset ``s``.
 
-    For s >= 0: mate 1 followed by the part of mate 2 beyond it. For s < 0:
+    For s >= 0: all of mate 1, followed by the part of mate 2 beyond it. For s < 0:
     the overlap only (adapter read-through removed). At a mismatch inside the
     overlap the base with the higher quality wins, mate 1 on ties.
     """
@@ -117,9 +117,9 @@ def merge_one(a: str, qa: str | None, s2: str, q2: str | None, s: int):
         q_ov = bytes(qav).decode("latin-1")
     seq_ov = bytes(av).decode("latin-1")
     if s >= 0:
-        tail = b[ov:] if s + lb > la else ""
-        seq = a[:a0] + seq_ov + tail
-        qual = (qa[:a0] + q_ov + (qb[ov:] if s + lb > la else "")) if have_q else None
+        # One of the mates goes on beyond the overlap, or neither does.
+        seq = a[:a0] + seq_ov + a[a0 + ov:] + b[ov:]
+        qual = qa[:a0] + q_ov + qa[a0 + ov:] + qb[ov:] if have_q else None
     else:
         seq = seq_ov
         qual = q_ov if have_q else None

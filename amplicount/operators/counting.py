@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amplicount.operators.joins import small_side
 from amplicount.functions.dna import is_acgt
 
 
@@ -29,7 +30,8 @@ def barcode_freq(counts: DataFrame, keys=("sample_id",)) -> DataFrame:
     """(keys..., barcode, n, freq): each barcode's share of its sample."""
     g = list(keys)
     totals = counts.groupBy(*g).agg(F.sum("count").alias("_total"))
-    return counts.join(totals, g).select(
+    # A broadcast of the totals leaves a sample with many barcodes where it lies.
+    return counts.join(small_side(totals), g).select(
         *g, "barcode", F.col("count").cast("long").alias("n"),
         F.try_divide(F.col("count").cast("double"), F.col("_total").cast("double")).alias("freq"),
     )

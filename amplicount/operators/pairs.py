@@ -200,8 +200,8 @@ def trim_pairs(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5,
 
     o = pairs.withColumn("offset", offset.asNondeterministic()("seq1", "seq2"))
     through = F.col("offset") < 0
-    insert = F.least(F.length("seq1"), F.length("seq2") + F.col("offset"))
-    cut1 = F.when(through, insert).otherwise(F.length("seq1"))
+    insert = F.length("seq2") + F.col("offset")
+    cut1 = F.when(through, F.least(F.length("seq1"), insert)).otherwise(F.length("seq1"))
     cut2 = F.when(through, insert).otherwise(F.length("seq2"))
     t = o.select(
         *PAIR_KEY,

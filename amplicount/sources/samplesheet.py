@@ -77,12 +77,12 @@ def check_inputs(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
                  paired: bool = True) -> list[tuple[str, str, str]]:
     """Raise ``MissingInputsError`` if anything is missing; return nothing then.
 
-    Only the (small) list of missing items reaches the driver.
+    The message has the number of missing items and names up to 20.
     """
-    rows = missing_inputs(sheet, seq_reads, constructs, paired).limit(1000).collect()
-    if rows:
-        listed = ", ".join(f"{r.sample_id}:{r.role}={r.path}" for r in rows[:20])
-        raise MissingInputsError(f"{len(rows)} missing input(s): {listed}")
+    missing = missing_inputs(sheet, seq_reads, constructs, paired)
+    if found := missing.count():
+        listed = ", ".join(f"{r.sample_id}:{r.role}={r.path}" for r in missing.take(20))
+        raise MissingInputsError(f"{found} missing input(s), such as {listed}")
     return []
 
 
