@@ -1,64 +1,34 @@
-"""Read alignments: place each aligned base at its reference position.
+"""Alignments projected onto their reference.
 
-A CIGAR walk is inherently per alignment and touches ``ref_len`` slots, so it
-runs as a small Arrow-batched helper over each partition: no shuffle, one
-pass, and the output array is built directly.
-
-Rules: cursors start at ``q_st - 1`` in the read and ``r_st - 1`` in the
-reference. M, = and X append the read base to its reference slot and advance
-both; I appends the inserted bases to the current reference slot (ahead of
-that slot's own base) and advances the read; D advances the reference; S
-advances the read; N, H, P and B do nothing (N deliberately does not move the
-reference). Bases outside ``0..ref_len-1`` are dropped.
+The alignment is written out as one text in which a bar closes each reference
+position: an aligned base is followed by a bar, an inserted one isn't, and a
+deletion is bars alone. Cut at the bars, the text gives the bases of each
+position.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import pandas_udf
-
-COPY_OPS = {"M", "=", "X"}
-
-
-def project(seq: str, ref_len: int, q_st: int, r_st: int, cigar) -> list[str]:
-    """The per-position strings of one alignment."""
-    n = max(int(ref_len), 0)
-    out = [""] * n
-    q, r = int(q_st) - 1, int(r_st) - 1
-    for op in cigar:
-        length, kind = (op["len"], op["op"]) if isinstance(op, dict) else (op[0], op[1])
-        length = int(length or 0)
-        if length <= 0:
-            continue
-        if kind in COPY_OPS:
-            for t in range(length):
-                if 0 <= r + t < n and 0 <= q + t < len(seq):
-                    out[r + t] += seq[q + t]
-            q += length
-            r += length
-        elif kind == "I":
-            if 0 <= r < n:
-                out[r] += seq[max(q, 0): q + length]
-            q += length
-        elif kind == "D":
-            r += length
-        elif kind == "S":
-            q += length
-    return out
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def _project_udf():
-    @pandas_udf("array<string>")
-    def project_batch(seq: pd.Series, ref_len: pd.Series, q_st: pd.Series, r_st: pd.Series,
-                      cigar: pd.Series) -> pd.Series:
-        return pd.Series([project(s, n, a, b, c) for s, n, a, b, c in zip(seq, ref_len, q_st, r_st, cigar)])
-    return project_batch
+def _written(state: Column, op: Column) -> Column:
+    """The text so far and the place in the read, after one CIGAR operation."""
+    size = F.greatest(F.coalesce(op["len"], F.lit(0)), F.lit(0)).cast("int")
+    own = F.substring(F.col("seq"), (state["at"] + 1).cast("int"), size)
+    aligned = op["op"].isin("M", "=", "X")
+    bars = F.when(aligned, size - F.length(own)).when(op["op"] == "D", size).otherwise(0)
+    bases = F.when(aligned, F.regexp_replace(own, "(.)", "$1|")).when(op["op"] == "I", own).otherwise("")
+    return F.struct((state["at"] + F.when(aligned | op["op"].isin("I", "S"), size).otherwise(0)).cast("int").alias("at"),
+                    F.concat(state["text"], bases, F.repeat(F.lit("|"), bars.cast("int"))).alias("text"))
 
 
 def cigar_project(alignments: DataFrame) -> DataFrame:
     """(aln_id, sample_id, read_id, bases): ``ref_len`` strings per alignment."""
-    _project = _project_udf()
-    return alignments.select(
-        "aln_id", "sample_id", "read_id",
-        _project("seq", "ref_len", "q_st", "r_st", "cigar").alias("bases"))
+    ahead = F.repeat(F.lit("|"), F.greatest(F.col("r_st") - 1, F.lit(0)).cast("int"))
+    start = F.struct((F.col("q_st") - 1).cast("int").alias("at"), ahead.alias("text"))
+    text = F.aggregate("cigar", start, _written, lambda state: state["text"])
+    spare = F.array_repeat(F.lit(""), F.greatest(F.col("ref_len"), F.lit(0)))
+    before = F.greatest(F.lit(1) - F.col("r_st"), F.lit(0))  # positions ahead of the reference
+    bases = F.slice(F.concat(F.split(text, r"\|", -1), spare), before + 1, F.greatest(F.col("ref_len"), F.lit(0)))
+    return alignments.select("aln_id", "sample_id", "read_id", bases.alias("bases"))
