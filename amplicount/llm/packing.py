@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 
 from amplicount.session import materialize
 
-#: Encoded words kept by a worker process; beyond this number it starts again.
-MAX_WORDS = 150_000
+#: Encoded words in each of the two generations that a worker process keeps.
+MAX_WORDS = 75_000
 #: Items that a task packs at a time.
 MAX_ITEMS = 100_000
+#: A letter with a mark after it.
+_LAST_LETTER = re.compile(rb"[A-Za-z](?=[!-/:-@\[-`{-~])")
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -50,8 +53,10 @@ class WordEncoder:
     """Token ids of whole texts, from the ids of their blank-separated words.
 
     Right for tokenizers that drop white space, never join a word with what
-    stands beside it, and take a run of letters as one word. Each word is
-    encoded once and then looked up, without its case and a last comma or stop.
+    stands beside it, and take a run of letters as one word; so a blank between
+    a letter and the mark after it changes nothing. Each word is encoded once
+    and then looked up. Two generations of words are kept: a full one becomes
+    the old one, from which words that still occur are taken over.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,36 +65,38 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.letters = _Letters(self.tokenizer)
+        # The same for ASCII letters alone, as a table for bytes.
+        self.ascii = bytes(ord(self.letters[b]) if chr(b).isalpha() else b for b in range(128)) + bytes(range(128, 256))
         self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _read(self, word: bytes) -> str:
+        """What the model reads for a run of letters; NUL in it if the word must be encoded in full."""
+        if word.isalpha():
+            return word.decode()
+        text = word.decode()
+        return text.translate(self.letters) if text.isalpha() and is_normalized("NFC", text) else "\0"
+
+    def _learn(self, new: set[bytes]) -> None:
         """Encode new words: runs of letters by the model alone, others in full."""
-        tokenize, stems, others = self.tokenizer.model.tokenize, self.stems, []
-        for w in words:
-            text = w.decode()
-            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
-            read = stem.translate(self.letters) if stem.isalpha() and is_normalized("NFC", stem) else "\0"
-            if "\0" in read:
-                others.append(w)
-                continue
-            if (ids := stems.get(read)) is None:
-                ids = stems[read] = array("I", [t.id for t in tokenize(read)]).tobytes()
-            self.words[w] = ids + self.marks[mark]
+        tokenize, words, old, others = self.tokenizer.model.tokenize, self.words, self.old, []
+        for w in new:
+            if (ids := old.get(w)) is None:
+                if "\0" in (read := self._read(w)):
+                    others.append(w)
+                    continue
+                ids = array("I", [t.id for t in tokenize(read)]).tobytes()
+            words[w] = ids
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        self.words.update((w, array("I", c.ids).tobytes()) for w, c in zip(others, coded, strict=True))
-
-    @functools.cached_property
-    def marks(self) -> dict[str, bytes]:
-        return {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ".", ",")}
+        words.update((w, array("I", c.ids).tobytes()) for w, c in zip(others, coded, strict=True))
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode("utf-8", "replace").split()
+        plain = (text or "").encode("utf-8", "replace").translate(self.ascii)
+        words = _LAST_LETTER.sub(rb"\g<0> ", plain).split()
         if new := set(words).difference(self.words):
-            if len(self.words) + len(self.stems) > MAX_WORDS:
-                self.words.clear()
-                self.stems.clear()
+            if len(self.words) > MAX_WORDS:
+                self.old, self.words = self.words, {}
                 new = set(words)
             self._learn(new)
         return b"".join(map(self.words.__getitem__, words))
