@@ -202,5 +202,7 @@ def pack(items: DataFrame, length: int = 4096, slack: int = 8, merge: int = 8) -
             break
         done = full if done is None else done.union(full)
         left, before = left.repartition(max(1, min(tasks // merge, 1 + rest // 1000))), rest
-    return (done.select(F.monotonically_increasing_id().alias("sequence_id"), F.explode("content").alias("c"))
+    # Numbered in a step of its own: beside explode, each piece would get a number.
+    return (done.select(F.monotonically_increasing_id().alias("sequence_id"), "content")
+            .select("sequence_id", F.explode("content").alias("c"))
             .select("c.*", "sequence_id").select(*names, "sequence_id", "offset"))
