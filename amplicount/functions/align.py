@@ -55,8 +55,8 @@ def pack(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-SH = 1 << 16  # packed key: score * SH + tie, with 0 <= tie < SH
-NEG_KEY = -(1 << 50)
+SH = 1 << 32  # packed key: score * SH + tie, with 0 <= tie < SH; strings are shorter than SH
+NEG_KEY = -(1 << 60)
 
 
 def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: float,
@@ -80,22 +80,22 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     best = (np.full(B, NEG, np.int64), np.zeros(B, np.int64), np.zeros(B, np.int64))
     if m == 0 or B == 0:
         return best
-    if cols >= SH:
-        raise ValueError("reads longer than 65534 characters are not supported")
     k_full = int(math.floor(error_rate * m + 1e-9))
     K = k_full + 1
+    span = m + K + 1
     fb = flank.encode("latin-1")
     colidx = np.arange(cols, dtype=np.int64)
     tie0 = (SH - 1 - colidx) if prefer_left else colidx
 
     def unpack(key):
-        return key >> 16, ((SH - 1) - (key & (SH - 1))) if prefer_left else (key & (SH - 1))
+        return key >> 32, ((SH - 1) - (key & (SH - 1))) if prefer_left else (key & (SH - 1))
 
     def rank(score, start, end):
-        # Larger is better: score first, then the tie rule on (start, end).
+        # Larger is better: score first, then the tie rule on (start, end). A match
+        # is shorter than ``span``, so its length orders what starts or ends alike.
         if prefer_left:
-            return score * (1 << 40) - (start * (1 << 20) + end)
-        return score * (1 << 40) + (end * (1 << 20) + start)
+            return score * (span * cols) - (start * span + end - start)
+        return score * (span * cols) + end * span - (end - start)
 
     best_rank = np.full(B, np.iinfo(np.int64).min, dtype=np.int64)
 
@@ -196,9 +196,21 @@ def find_downstream(reads: list[str], flank: str, error_rate: float, min_overlap
     return _search(reads, flank, error_rate, min_overlap, upstream=False)
 
 
-# Reads aligned per NumPy pass: bounds a Python worker's memory to a few tens
-# of MB whatever the Arrow batch size.
-CHUNK = 1024
+# Characters aligned per NumPy pass, padding included: bounds a Python worker's
+# memory to a few tens of MB whatever the Arrow batch size and read lengths. A
+# longer read is aligned alone.
+CHUNK = 1 << 18
+
+
+def _chunks(reads: list[str]):
+    """Consecutive reads whose padded matrix has at most ``CHUNK`` characters."""
+    begin = longest = 0
+    for i, read in enumerate(reads):
+        longest = max(longest, len(read))
+        if i > begin and (i + 1 - begin) * longest > CHUNK:
+            yield reads[begin:i]
+            begin, longest = i, len(read)
+    yield reads[begin:]
 
 
 def linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_overlap: int):
@@ -206,14 +218,11 @@ def linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_ove
 
     Returns lists (total score or None, barcode start, barcode end).
     """
-    if len(reads) > CHUNK:
-        out: tuple[list, list, list] = ([], [], [])
-        for i in range(0, len(reads), CHUNK):
-            part = _linked_search(reads[i:i + CHUNK], up, dn, error_rate, min_overlap)
-            for acc, got in zip(out, part):
-                acc.extend(got)
-        return out
-    return _linked_search(reads, up, dn, error_rate, min_overlap)
+    out: tuple[list, list, list] = ([], [], [])
+    for chunk in _chunks(reads):
+        for acc, got in zip(out, _linked_search(chunk, up, dn, error_rate, min_overlap)):
+            acc.extend(got)
+    return out
 
 
 def _linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_overlap: int):

@@ -39,7 +39,7 @@ def poisson_tail(c: int, lam: float) -> float:
         while True:
             term *= lam / (a + n)
             total += term
-            if term < total * 1e-16 or n > 100000:
+            if term < total * 1e-16:
                 break
             n += 1
         return min(1.0, math.exp(log_pre + math.log(total)))
@@ -49,7 +49,7 @@ def poisson_tail(c: int, lam: float) -> float:
     d = 1.0 / b
     h = d
     i = 1
-    while i < 100000:
+    while True:
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -59,7 +59,7 @@ def poisson_tail(c: int, lam: float) -> float:
         d = 1.0 / d
         delta = d * cf
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:  # a few roundings
             break
         i += 1
     q = math.exp(log_pre + math.log(h))

@@ -280,6 +280,11 @@ def barcode_sharing(spark, folder):
     return N.barcode_sharing(C.corrected_counts(_cmap(spark, folder)))
 
 
+def library_evenness(spark, folder):
+    """Evenness of each sample's corrected barcodes, singletons included."""
+    return N.library_evenness(C.corrected_counts(_cmap(spark, folder, min_centroid=1)))
+
+
 def all_barcodes_freq(spark, folder, cutoffs=(2, 5)):
     return RP.all_barcodes_freq(RP.corrected_freqs(_tallies(spark, folder), cutoffs))
 

@@ -63,6 +63,41 @@ def count_histogram(cut: DataFrame, width: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("barcodes"), F.sum("n").cast("long").alias("reads"))
 
 
+def library_evenness(counts: DataFrame) -> DataFrame:
+    """How many barcodes each sample holds and how evenly its reads spread over them.
+
+    ``effective_barcodes`` is the exponential of the Shannon entropy, and
+    ``barcodes_50`` and ``barcodes_90`` are the fewest barcodes that hold half
+    and nine tenths of the reads. All comes from the number of barcodes per
+    distinct count: N reads have fewer than sqrt(2N) of these, so the window over
+    a sample stays small however many barcodes it holds.
+    """
+    by_count = counts.groupBy("sample_id", F.col("count").alias("n")).agg(F.count(F.lit(1)).alias("k"))
+    sample = Window.partitionBy("sample_id")
+    above = sample.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = by_count.select(
+        "*", F.sum(F.col("n") * F.col("k")).over(sample).alias("total"),
+        F.coalesce(F.sum(F.col("n") * F.col("k")).over(above), F.lit(0)).alias("reads_above"),
+        F.coalesce(F.sum("k").over(above), F.lit(0)).alias("barcodes_above"))
+    p = F.col("n") / F.col("total")
+
+    def fewest(percent: int):
+        missing = F.col("total") * percent - F.col("reads_above") * 100
+        here = F.expr(f"(total * {percent} - reads_above * 100 + n * 100 - 1) div (n * 100)")
+        return F.min(F.when((missing > 0) & (here <= F.col("k")), F.col("barcodes_above") + here))
+
+    return steps.groupBy("sample_id").agg(
+        F.sum("k").alias("barcodes"), F.max("total").alias("reads"),
+        F.sum(F.when(F.col("n") == 1, F.col("k")).otherwise(0)).alias("singletons"),
+        F.max(p).alias("top_share"), F.sum(-F.col("k") * p * F.log(p)).alias("entropy"),
+        fewest(50).alias("barcodes_50"), fewest(90).alias("barcodes_90"),
+    ).select(
+        "sample_id", "barcodes", "reads", "singletons", "top_share",
+        F.exp("entropy").alias("effective_barcodes"),
+        F.when(F.col("barcodes") > 1, F.col("entropy") / F.log("barcodes")).alias("evenness"),
+        "barcodes_50", "barcodes_90")
+
+
 def histogram_sample_count(hist: DataFrame) -> DataFrame:
     """Number of distinct samples in a histogram (for chart layout)."""
     return hist.agg(F.count_distinct("sample_id").alias("samples"))

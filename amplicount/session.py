@@ -79,14 +79,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, creating a private one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins. Only when nothing is configured (a local session, a test)
-    do we make a fresh folder of our own.
+    always wins. Only when nothing is configured in a local session do we make
+    a fresh folder of our own; executors elsewhere could not see it.
     """
     d = checkpoint_dir(spark)
     if d:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(d)
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     d = tempfile.mkdtemp(prefix="amplicount-ckpt-")
     spark.sparkContext.setCheckpointDir(d)
     spark.conf.set("spark.checkpoint.dir", d)

@@ -84,3 +84,11 @@ def test_long_reads_with_and_without_seeds(read, flank, rate, upstream):
     want = brute(read, flank, rate, 3, upstream=upstream)
     got = None if s[0] <= align.NEG // 2 else (int(s[0]), int(a[0]), int(b[0]))
     assert got == want
+
+
+def test_long_read_with_a_flank_error():
+    up, dn, barcode = "ACGTTGCAAGGCTTACCGAT", "GGATCCTTAGCATTCGGCAA", "TTTTTCCCCCTTTTTCCCCC"
+    read = "T" * 100_000 + up[:9] + "C" + up[10:] + barcode + dn + "T" * 500
+    short = "TT" + up + barcode + dn
+    _, begins, ends = align.linked_search([short, read, short], up, dn, 0.1, 3)
+    assert [r[a:b] for r, a, b in zip([short, read, short], begins, ends)] == [barcode] * 3

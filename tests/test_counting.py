@@ -1,5 +1,7 @@
 """Ranks, frequencies and sharing over made-up count tables."""
 
+import itertools
+import math
 import random
 
 from amplicount.operators import counting as N
@@ -36,3 +38,20 @@ def test_barcode_sharing(spark):
                                "sample_id string, barcode string, count long")
     got = {r.barcode: tuple(r)[1:] for r in N.barcode_sharing(df).collect()}
     assert got == {"X": (3, 7, "a", 3), "Y": (1, 2, "a", 2)}
+
+
+def test_library_evenness(spark):
+    rng = random.Random(3)
+    samples = {"one": [7], "even": [4] * 10, "mixed": [rng.choice([1, 1, 2, 5, 40]) for _ in range(200)]}
+    df = spark.createDataFrame([(s, f"B{i}", n) for s, ns in samples.items() for i, n in enumerate(ns)],
+                               "sample_id string, barcode string, count long")
+    got = {r.sample_id: r for r in N.library_evenness(df).collect()}
+    for sample, ns in samples.items():
+        r, total = got[sample], sum(ns)
+        sums = list(itertools.accumulate(sorted(ns, reverse=True)))
+        entropy = -sum(n / total * math.log(n / total) for n in ns)
+        assert (r.barcodes, r.reads, r.singletons) == (len(ns), total, ns.count(1))
+        assert r.barcodes_50 == 1 + sum(100 * s < 50 * total for s in sums)
+        assert r.barcodes_90 == 1 + sum(100 * s < 90 * total for s in sums)
+        assert math.isclose(r.top_share, max(ns) / total) and math.isclose(r.effective_barcodes, math.exp(entropy))
+        assert r.evenness is None if len(ns) == 1 else math.isclose(r.evenness, entropy / math.log(len(ns)))
