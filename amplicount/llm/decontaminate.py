@@ -22,7 +22,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amplicount.llm.common import PLAIN_WORDS, wrapped
@@ -134,7 +134,10 @@ _FOUND = "n_words long, hits array<struct<start:long,end:long>>, items array<lon
 
 
 def _finder(sent: Broadcast):
-    """A column function that matches texts with a broadcast automaton."""
+    """A column function that matches texts with a broadcast automaton.
+
+    Marked nondeterministic, as a filter on its result would else run it twice.
+    """
 
     @F.pandas_udf(_FOUND)
     def find(text: pd.Series) -> pd.DataFrame:
@@ -145,7 +148,20 @@ def _finder(sent: Broadcast):
             rows.append((len(words), [{"start": a, "end": b} for a, b in hits], sorted(items)))
         return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
 
-    return find
+    return find.asNondeterministic()
+
+
+def _covered(ranges) -> int:
+    """Words in at least one of the hit ranges."""
+    total = upto = 0
+    for a, b in sorted((r["start"], r["end"]) for r in ranges):
+        total += max(0, b - max(a, upto))
+        upto = max(upto, b)
+    return total
+
+
+def _contaminated(max_share: float) -> Column:
+    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(max_share) * F.col("n_words"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_chars: int = MAX_CHARS) -> DataFrame:
@@ -172,27 +188,19 @@ def judged(found: DataFrame, max_share: float = 0.05) -> DataFrame:
 
     @F.pandas_udf("n_hit long, items_sha256 string")
     def digest(hits: pd.Series, items: pd.Series) -> pd.DataFrame:
-        def covered(ranges) -> int:
-            total = upto = 0
-            for a, b in sorted((r["start"], r["end"]) for r in ranges):
-                total += max(0, b - max(a, upto))
-                upto = max(upto, b)
-            return total
-
         names = [",".join(sorted(map(str, x))) for x in items]
-        return pd.DataFrame({"n_hit": [covered(h) for h in hits],
+        return pd.DataFrame({"n_hit": [_covered(h) for h in hits],
                              "items_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in names]})
 
     out = found.withColumn("d", digest("hits", "items")).select("*", "d.*", F.size("items").cast("long").alias("n_items"))
-    over = (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(max_share) * F.col("n_words"))
-    return out.drop("d").withColumn("contaminated", over)
+    return out.drop("d").withColumn("contaminated", _contaminated(max_share))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_share: float = 0.05) -> DataFrame:
     """``docs`` without contaminated documents, and without hit passages in the others."""
 
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, hits: pd.Series) -> pd.Series:
+    @F.pandas_udf("n_hit long, text string")
+    def cut(text: pd.Series, hits: pd.Series) -> pd.DataFrame:
         def one(t: str, ranges) -> str:
             raw = t.encode("utf-8", "replace")
             words = [m.span() for m in _WORD.finditer(raw.translate(PLAIN_WORDS))]
@@ -202,8 +210,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max
                 at = max(at, words[b - 1][1])
             return b"".join([*parts, raw[at:]]).decode("utf-8", "replace")
 
-        return pd.Series([t if t is None or not len(h) else one(t, h) for t, h in zip(text, hits, strict=True)], dtype=object)
+        left = [t if t is None or not len(h) else one(t, h) for t, h in zip(text, hits, strict=True)]
+        return pd.DataFrame({"n_hit": [_covered(h) for h in hits], "text": pd.Series(left, dtype=object)})
 
-    rows = judged(find_passages(docs, benchmark, window), max_share).where(~F.col("contaminated"))
-    rows = rows.select("row", cut("row.text", "hits").alias("text"))
+    rows = find_passages(docs, benchmark, window)
+    rows = rows.select("row", "n_words", cut.asNondeterministic()("row.text", "hits").alias("rest"))
+    rows = rows.select("row", "n_words", "rest.*").where(~_contaminated(max_share))
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

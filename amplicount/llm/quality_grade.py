@@ -38,7 +38,7 @@ def text_features(text: str | None) -> np.ndarray:
     form = (
         ("symbols", (len(raw) - len(raw.translate(None, SYMBOLS))) / size * 40),
         ("capitals", (len(raw) - len(raw.translate(None, _CAPITALS))) / size * 20),
-        ("pairs", (len(words) - len(set(zip(words, words[1:] + [b""], strict=True)))) / n * 20),
+        ("pairs", (len(words) - len(set(zip(words, words[1:] + [b""], strict=False)))) / n * 20),
         ("words", np.log2(n)),
     )
     keys = [*set(words), *(f"{k}={int(min(v, 20))} ".encode() for k, v in form)]
