@@ -5,8 +5,10 @@ feature gives a document a score; ordered thresholds turn the score into
 ``P(grade >= k)`` for every k. The model is fitted on a bounded sample of the
 graded documents (``max_rows``), every document is scored over its whole text.
 
-Features are the distinct words of a text and a few measures of its form
-(share of symbols, of capitals, of repeated word pairs), each in steps.
+Features are the distinct words of a text, how many of them begin alike, and a
+few measures of its form (share of symbols, of capitals, of repeated word
+pairs). Counts and measures come in steps: a text has every step up to its own,
+so that rare high values share what the lower ones have learned.
 A null or empty text has no words and gets the grade its form implies; rows
 with equal texts get equal grades; ungraded documents are never used to fit.
 An empty set of grades gives a model that keeps everything.
@@ -14,6 +16,7 @@ An empty set of grades gives a model that keeps everything.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +30,9 @@ from amplicount.llm.common import PLAIN_WORDS, wrapped
 #: Hashed features; a power of two.
 BUCKETS = 1 << 18
 SYMBOLS = b"#*$%&|<>!"
+#: Bytes of a word's beginning that count as a stem, and the steps of such a count.
+STEMS = (4, 6, 8)
+STEM_STEPS = 5
 _CAPITALS = bytes(range(65, 91))
 
 
@@ -41,7 +47,10 @@ def text_features(text: str | None) -> np.ndarray:
         ("pairs", (len(words) - len(set(zip(words, words[1:] + [b""], strict=False)))) / n * 20),
         ("words", np.log2(n)),
     )
-    keys = [*set(words), *(f"{k}={int(min(v, 20))} ".encode() for k, v in form)]
+    own = set(words)
+    stems = Counter(w[:k] for k in STEMS for w in own if len(w) > k)
+    keys = [*own, *(b"%s-%d" % (stem, i) for stem, many in stems.items() for i in range(min(many, STEM_STEPS))),
+            *(f"{k}={i} ".encode() for k, v in form for i in range(int(min(v, 20)) + 1))]
     found = np.fromiter(map(xxhash.xxh32_intdigest, keys), np.int64, len(keys))
     return np.unique(found & (BUCKETS - 1))
 
@@ -59,7 +68,7 @@ class GradeModel:
 
 
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int = 3,
-                min_documents: int = 5, penalty: float = 3e-4, steps: int = 150) -> GradeModel:
+                min_documents: int = 5, penalty: float = 1e-3, steps: int = 150) -> GradeModel:
     """Fit shared weights and ordered thresholds by gradient steps on the whole sample.
 
     Features seen in fewer than ``min_documents`` documents get no weight.

@@ -50,15 +50,15 @@ def test_boilerplate_lines(spark, odd, sf001):
     assert boilerplate_lines.remove_boilerplate(odd.limit(0)).count() == 0
 
 
-def test_grades_of_held_out_documents(spark, sf01):
-    docs = spark.read.parquet(f"{sf01}/documents.parquet")
-    grades = quality_grade.graded(spark.read.parquet(f"{sf01}/labels.parquet"))
+def test_grades_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    grades = quality_grade.graded(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
     model = quality_grade.fit(docs, grades.where("doc_id % 2 = 0"))
     assert (model.thresholds[1:] >= model.thresholds[:-1]).all()
-    out = quality_grade.grade_documents(docs, model).select("row.doc_id", "graded.*")
+    out = quality_grade.grade_documents(docs, model).select("row.doc_id", "graded.kept")
     rows = out.join(grades.where("doc_id % 2 = 1"), "doc_id").collect()
-    right = sum(r.kept == (r.grade == 2) for r in rows)
-    assert len(rows) > 50 and right >= 0.9 * len(rows), (right, len(rows))
+    kept = {g: sum(r.kept for r in rows if r.grade == g) / sum(r.grade == g for r in rows) for g in (0, 1, 2)}
+    assert kept[2] >= 0.98 and kept[0] <= 0.2 and kept[1] <= 0.3, kept
 
 
 def test_grades_of_odd_rows(spark, odd):
