@@ -29,6 +29,8 @@ from amplicount.llm.common import PLAIN_WORDS, wrapped
 
 #: Hashed features; a power of two.
 BUCKETS = 1 << 18
+#: Documents whose features the fit works on at a time, which bounds its memory.
+BLOCK = 1000
 SYMBOLS = b"#*$%&|<>!"
 #: Bytes of a word's beginning that count as a stem, and the steps of such a count.
 STEMS = (4, 6, 8)
@@ -75,12 +77,18 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int =
     """
     if not len(features):
         return GradeModel(np.zeros(BUCKETS, np.float32), np.full(n_grades - 1, -50.0))
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    cols = np.concatenate(features)
-    often = np.bincount(cols, minlength=BUCKETS) >= min_documents
-    rows, cols = rows[often[cols]], cols[often[cols]]
-    used, cols = np.unique(cols, return_inverse=True)
     n, y = len(features), np.asarray(grades, np.int64)
+    starts = range(0, n, BLOCK)
+    seen = sum(np.bincount(np.concatenate(features[at:at + BLOCK]), minlength=BUCKETS) for at in starts)
+    used = np.flatnonzero(seen >= min_documents)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    blocks = []  # (document in the block, place of its feature), for each feature in use
+    for at in starts:
+        own = features[at:at + BLOCK]
+        cols = place[np.concatenate(own)]
+        rows = np.repeat(np.arange(len(own), dtype=np.uint16), [len(f) for f in own])
+        blocks.append((rows[cols >= 0], cols[cols >= 0]))
     # Parameters: weights, the first threshold, and the log gaps above it.
     p = np.zeros(len(used) + n_grades - 1)
     p[len(used)] = -2.0
@@ -89,14 +97,17 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int =
     for step in range(1, steps + 1):
         w, first, gaps = p[: len(used)], p[len(used)], np.exp(p[len(used) + 1:])
         cuts = np.concatenate([[-np.inf], first + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(rows, w[cols], n)
+        score = np.concatenate([np.bincount(rows, w[cols], min(BLOCK, n - at))
+                                for at, (rows, cols) in zip(starts, blocks, strict=True)])
         hi, lo = sigmoid(cuts[y + 1] - score), sigmoid(cuts[y] - score)
         hi, lo = np.where(y == n_grades - 1, 1.0, hi), np.where(y == 0, 0.0, lo)
         own = np.maximum(hi - lo, 1e-9)
         d_hi, d_lo = hi * (1 - hi) / own, lo * (1 - lo) / own  # of the log likelihood, by each cut
         by_cut = np.bincount(y + 1, d_hi, n_grades + 1)[1:n_grades] - np.bincount(y, d_lo, n_grades + 1)[1:n_grades]
         g = np.empty_like(p)
-        g[: len(used)] = np.bincount(cols, (d_hi - d_lo)[rows], len(used)) / n + penalty * w
+        pull = d_hi - d_lo
+        g[: len(used)] = penalty * w + sum(np.bincount(cols, pull[at:at + BLOCK][rows], len(used))
+                                           for at, (rows, cols) in zip(starts, blocks, strict=True)) / n
         g[len(used)] = -by_cut.sum() / n
         g[len(used) + 1:] = [-by_cut[k + 1:].sum() * gaps[k] / n for k in range(n_grades - 2)]
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
