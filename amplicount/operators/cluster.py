@@ -7,7 +7,7 @@ size test keeps them apart: the Poisson gate of the main corrector (the
 neighbour must be abundant enough for this barcode to be its error). Roots
 are found by pointer jumping.
 
-Neighbours are found without listing pairs: every barcode emits *masked
+Neighbours are found without listing pairs: every barcode that may have one emits *masked
 keys* — itself with d positions replaced by a wildcard, for every choice of
 positions. Two equal-length barcodes are within distance d exactly when they
 share such a key. Keys held by one barcode are dropped (a windowed count on
@@ -47,12 +47,29 @@ def masked_keys(barcode: F.Column, d: int) -> F.Column:
     raise ValueError("d must be 0, 1 or 2")
 
 
+def piece_pairs(barcode: F.Column, d: int) -> F.Column:
+    """Hashes of each pair of the ``d + 2`` pieces that a barcode is cut into.
+
+    ``d`` differences leave at least two pieces equal, so barcodes of one
+    length within distance ``d`` share a hash.
+    """
+    n, k = F.length(barcode), d + 2
+    at = [F.floor(n * i / k).cast("int") for i in range(k + 1)]
+    piece = [barcode.substr(a + 1, b - a) for a, b in zip(at, at[1:])]
+    return F.array(*[F.xxhash64(n, F.lit(i), F.lit(j), piece[i], piece[j]) for i in range(k) for j in range(i + 1, k)])
+
+
 def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sample_id",)) -> DataFrame:
     """Members: (keys..., barcode, count, parent, cluster, depth)."""
     g = list(keys)
     bc = counts.select(*g, "barcode", F.col("count").cast("long").alias("count"))
     bc = bc.join(F.broadcast(min_parent_table(bc, rate)), "count")
-    kx = bc.select(*g, "barcode", "count", "min_parent", F.length("barcode").alias("len"),
+    # Barcodes that share no pair of pieces have no neighbour and need no masked keys.
+    pieces = bc.select(*g, "barcode", F.explode(piece_pairs(F.col("barcode"), d)).alias("piece"))
+    common = pieces.groupBy(*g, "piece").count().where(F.col("count") >= 2)
+    near = pieces.join(common, g + ["piece"], "left_semi").select(*g, "barcode").distinct()
+    kx = bc.join(near, g + ["barcode"], "left_semi")
+    kx = kx.select(*g, "barcode", "count", "min_parent", F.length("barcode").alias("len"),
                    F.explode(masked_keys(F.col("barcode"), d)).alias("key"))
     kx = kx.repartition(*g, "len", "key")
     holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "len", "key"))
