@@ -3,18 +3,23 @@
 Per hash of a line, a HyperLogLog sketch holds the sites where it occurs;
 sketches merge by aggregation. Where the estimate is too close to the limit to
 decide, the distinct sites are counted exactly. A line on at least
-``min_sites`` sites is boilerplate and goes from every document, unless more
-than ``max_share`` of the document's characters would go: such a document is a
-copy of another, which is for near-duplicate removal to judge, and stays whole.
+``min_sites`` sites is boilerplate and goes from every document, however much
+of the document that is, unless it belongs to a document that was copied whole.
+Copies are for near-duplicate removal to judge.
+
+Lines of a copied document have the same neighbours on most of their sites, from
+the document's start to its end. A notice, of one line or many, has other text
+before or after it from page to page; the lines that travel with the one at its
+edge go too.
 
 A line is what stands between newlines; blank lines are neither counted nor
-removed. A null text stays null and an empty one empty. Rows without a site
+removed, and are no neighbours. A null text stays null and an empty one empty. Rows without a site
 don't count towards the spread but are cleaned. Repeated rows are each cleaned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amplicount.llm.common import row_key, wrapped
@@ -44,22 +49,51 @@ def boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(F.col("sites") >= high).union(exact.where(F.col("sites") >= min_sites)).select("line")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5,
-                       site: str = "source", text: str = "text") -> DataFrame:
+def _usual(hits: DataFrame, side: str) -> DataFrame:
+    """Per line, the neighbour on one side that it has on most of its sites, or null.
+
+    A site counts for the neighbour that most of the line's places there have.
+    """
+    def most(of: DataFrame, *by: str) -> DataFrame:
+        top = F.max(F.when(F.col(side).isNotNull(), F.struct("n", side)))
+        return (of.groupBy(*by).agg(F.sum("n").alias("all"), top.alias("top"))
+                .select(*by, F.when(2 * F.col("top.n") > F.col("all"), F.col(f"top.{side}")).alias(side)))
+
+    places = hits.where("site is not null").groupBy("line", "site", side).agg(F.count("*").alias("n"))
+    return most(most(places, "line", "site").groupBy("line", side).agg(F.count("*").alias("n")), "line")
+
+
+def notices(hits: DataFrame) -> DataFrame:
+    """The lines that don't belong to copied documents; needs key, site, at, line, before, after."""
+    usual = materialize(_usual(hits, "before").join(_usual(hits, "after"), "line")
+                        .select("line", F.col("before").alias("left"), F.col("after").alias("right")))
+    rows = hits.select("key", "at", "line").distinct().join(small_side(usual, MAX_SENT), "line")
+    doc = Window.partitionBy("key").orderBy("at")
+    last = lambda c: F.lag(c).over(doc)
+    tied = (last("at") == F.col("at") - 1) & (last("line") == F.col("left")) & (last("right") == F.col("line"))
+    rows = rows.withColumn("first", F.when(tied, 0).otherwise(1)).withColumn("block", F.sum("first").over(doc))
+    blocks = rows.groupBy("key", "block").agg(
+        F.max(F.col("left").isNull() | F.col("right").isNull()).alias("edge"), F.collect_set("line").alias("lines"))
+    return blocks.where("edge").select(F.explode("lines").alias("line")).distinct()
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", text: str = "text") -> DataFrame:
     """Rows of ``docs`` under ``row``, with the cleaned ``text``, ``n_lines`` and ``n_removed``."""
-    own = docs.select(row_key(text=text).alias("key"), F.col(site).alias("site"), _line_list(text).alias("lines"))
-    lines = own.select("key", "site", F.explode("lines").alias("l")).where(F.trim("l") != "")
-    lines = materialize(lines.select("key", "site", F.xxhash64("l").alias("line"), F.length("l").alias("chars")))
+    full = F.filter(_line_list(text), lambda l: F.trim(l) != "")
+    own = docs.select(row_key(text=text).alias("key"), F.col(site).alias("site"),
+                      F.transform(full, lambda l: F.xxhash64(l)).alias("lines"))
+    beside = lambda at: F.coalesce(F.when(at >= 0, F.get("lines", at)), F.lit(0))  # 0: the document's start or end
+    each = F.transform("lines", lambda l, i: F.struct(
+        i.alias("at"), l.alias("line"), beside(i - 1).alias("before"), beside(i + 1).alias("after")))
+    lines = materialize(own.select("key", "site", F.inline(each)))
     found = materialize(boilerplate(lines, min_sites))
-    hits = (lines.join(small_side(found, MAX_SENT), "line")
+    hits = materialize(lines.join(small_side(found, MAX_SENT), "line"))
+    gone = (hits.join(small_side(materialize(notices(hits)), MAX_SENT), "line")
             .groupBy("key").agg(F.collect_set("line").alias("gone")))
     kept = F.filter("lines", lambda l: ~F.array_contains("gone", F.xxhash64(l)) | (F.trim(l) == ""))
-    rows = wrapped(docs, key=row_key(text=text), old=F.col(text)).join(hits, "key", "left")
+    rows = wrapped(docs, key=row_key(text=text), old=F.col(text)).join(gone, "key", "left")
     rows = rows.withColumn("lines", F.split("old", "\n", -1))
-    new = F.when(F.col("gone").isNull(), F.col("old")).otherwise(F.array_join(kept, "\n"))
-    rows = rows.select("row", "old", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), new.alias("new"))
-    whole = F.length("new") < (1 - max_share) * F.length("old")
-    rows = rows.select("row", "n_lines", F.when(whole, F.col("old")).otherwise(F.col("new")).alias("text"))
-    left = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
-    return rows.select("row", "text", F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-                       (F.greatest("n_lines", F.lit(0)) - left).cast("long").alias("n_removed"))
+    rows = rows.select("row", "old", "lines", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
+    count = lambda c: F.when(F.col("old").isNull(), 0).otherwise(F.size(c)).cast("long")
+    return rows.select("row", F.array_join("kept", "\n").alias("text"), count("lines").alias("n_lines"),
+                       (count("lines") - count("kept")).alias("n_removed"))

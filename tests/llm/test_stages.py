@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -13,21 +14,35 @@ DOCS = "doc_id long, text string, source string, key string, line int"
 PASSAGE = " ".join(f"item{i}" for i in range(15))
 
 
+def usual(places):
+    """What most of the sites mostly have, of {site: [neighbours]}, or None."""
+    def most(values):
+        value, n = Counter(values).most_common(1)[0]
+        return value if 2 * n > len(values) else None
+
+    return most([most(own) for own in places.values()])
+
+
 def without_boilerplate(docs, min_sites):
-    """(doc_id, text, n_lines, n_removed) of each row, by counting the sites of every line."""
-    sites = defaultdict(set)
-    for _, text, site in docs:
-        for line in (text or "").split("\n"):
-            sites[line] |= {site} - {None}
+    """(doc_id, text, n_lines, n_removed) of each row, by counting the sites and neighbours of every line."""
+    sites, before, after = defaultdict(set), defaultdict(lambda: defaultdict(list)), defaultdict(lambda: defaultdict(list))
+    full = [["^", *(x for x in (text or "").split("\n") if x.strip(" ")), "$"] for _, text, _ in docs]
+    for (_, _, site), lines in zip(docs, full, strict=True):
+        for a, line, b in zip(lines, lines[1:], lines[2:], strict=False):
+            if site is not None:
+                sites[line].add(site)
+                before[line][site].append(a)
+                after[line][site].append(b)
+    common = {x for x, own in sites.items() if len(own) >= min_sites}
+    left, right = ({x: usual(of[x]) for x in common} for of in (before, after))
+    gone = {x for x in common if left[x] is None or right[x] is None}
+    pairs = {(a, b) for lines in full for a, b in pairwise(lines) if {a, b} <= common and right[a] == b and left[b] == a}
+    while more := {x for pair in pairs if gone & set(pair) for x in pair} - gone:
+        gone |= more
     for doc, text, _ in docs:
-        if text is None:
-            yield doc, None, 0, 0
-            continue
-        lines = text.split("\n")
-        left = [x for x in lines if not x.strip(" ") or len(sites[x]) < min_sites]
-        if len("\n".join(left)) < len(text) / 2:
-            left = lines
-        yield doc, "\n".join(left), len(lines), len(lines) - len(left)
+        lines = [] if text is None else text.split("\n")
+        kept = [x for x in lines if x not in gone]
+        yield doc, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +65,17 @@ def test_boilerplate_lines(spark, odd, sf001):
     assert boilerplate_lines.remove_boilerplate(odd.limit(0)).count() == 0
 
 
+def test_notices_go_and_copies_stay(spark):
+    notice = "All rights reserved by the owner of this page.\nNo part may be copied.\nAsk first.\nThank you."
+    story = [f"line {i} of a story that many sites have" for i in range(6)]
+    rows = [(i, f"page {i}\n{notice}", f"s{i}") for i in range(12)]  # most of each page is the notice
+    rows += [(20 + i, "\n".join(story), f"s{i}") for i in range(12)]
+    rows += [(40, "\n".join([*story[:3], "changed", *story[4:]]), "s1"), (41, notice, "s2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in boilerplate_lines.remove_boilerplate(docs).select("row.doc_id", "text", "n_removed").collect()}
+    assert got == {d: (f"page {d}", 4) if d < 20 else (t, 0) for d, t, _ in rows} | {41: ("", 4)}
+
+
 def test_grades_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     grades = quality_grade.graded(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
