@@ -57,6 +57,9 @@ class WordEncoder:
     a letter and the mark after it changes nothing. Each word is encoded once
     and then looked up. Two generations of words are kept: a full one becomes
     the old one, from which words that still occur are taken over.
+
+    The tokenizer's added tokens, such as <|endoftext|>, have an id of their own
+    and are found before words are; a text that holds one is encoded in full.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -64,6 +67,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _Letters(self.tokenizer)
         # The same for ASCII letters alone, as a table for bytes.
         self.ascii = bytes(ord(self.letters[b]) if chr(b).isalpha() else b for b in range(128)) + bytes(range(128, 256))
@@ -92,7 +96,10 @@ class WordEncoder:
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        plain = (text or "").encode("utf-8", "replace").translate(self.ascii)
+        text = text or ""
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        plain = text.encode("utf-8", "replace").translate(self.ascii)
         words = _LAST_LETTER.sub(rb"\g<0> ", plain).split()
         if new := set(words).difference(self.words):
             if len(self.words) > MAX_WORDS:

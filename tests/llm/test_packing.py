@@ -5,9 +5,10 @@ from array import array
 
 from amplicount.llm import packing
 
-# Made-up texts: case, accents, marks, digits, contractions, unusual letters and blanks.
+# Made-up texts: case, accents, marks, digits, contractions, unusual letters and blanks, added tokens.
 TEXTS = ["", None, "Don't stop. I'LL go, you'RE late!!", "a,b .. x., (y), 12,5 $$$word###", "ΑΣ ΟΔΟΣ İstanbul ﬁn",
-         "été Été ß ½ ª", "日本語。 テスト", "tab\tline\nfeed blank wide k\x1cb", "x" * 5000]
+         "été Été ß ½ ª", "日本語。 テスト", "tab\tline\nfeed blank wide k\x1cb", "x" * 5000,
+         "one<|endoftext|>Two, <|startoftext|> three", "<|endoftext|>", "<|ENDOFTEXT|> <|endoftext |>"]
 
 
 def test_ids_equal_the_tokenizers(monkeypatch):
