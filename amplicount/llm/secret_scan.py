@@ -29,7 +29,7 @@ RULES = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
     "bearer": r"(?i)bearer\x20+[A-Za-z0-9._~+/-]{20,}",
     "web_token": r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",
-    "host_login": r"://[^\x00-\x20/:@]{1,64}:[^\x00-\x20/:@]{3,64}@",
+    "host_login": r"://[^\x00-\x20/:@]{1,}+:[^\x00-\x20/:@]{3,}+@",
 }
 #: An assigned value counts from this length.
 MIN_VALUE = 8

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import plain
-from amplicount.llm import queries
+from amplicount.llm import queries, secret_scan
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,15 @@ def test_secrets(spark, folder):
         assert r.base_sha256 == plain.sha(plain.span_report(want))
 
 
+def test_logins_in_addresses_of_any_length(spark):
+    # Invented names and passwords.
+    logins = ["me:abc", "me:" + "t0k" * 31, "n" * 200 + ":" + "p" * 5000]
+    texts = [f"see https://{login}@host/x" for login in logins] + ["https://me:ab@host/", "https://host:80/a@b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.match for s in r.host_login] for r in secret_scan.find_secrets(docs).select("row.doc_id", "host_login").collect()}
+    assert got == {i: [f"://{logins[i]}@"] if i < len(logins) else [] for i in range(len(texts))}
+
+
 def test_repeated_passages(spark, folder):
     want = plain.without_repeats(rows(spark, folder, "documents", "doc_id", "text"))
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in queries.remove_repeats(spark, folder).collect()}
