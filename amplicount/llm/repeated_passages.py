@@ -9,9 +9,9 @@ over it also starts in a document with a smaller id.
 
 Two steps keep the traffic small: minimisers that only one document has are
 left out by a bitmap of fixed size (a false hit costs traffic, never results),
-and equal strings become one before the shuffle. Buckets with more than
-``max_bucket`` different strings are dealt out by window instead, so none grows
-with the corpus.
+and equal strings become one before the shuffle. Buckets whose different strings
+hold more than ``max_bucket`` windows are dealt out by window instead, so none
+grows with the corpus or with a phrase that a document repeats.
 
 Null and empty texts have no words. Rows with the same id never remove each
 other's words; rows without an id come after all others.
@@ -88,10 +88,10 @@ def _shared_bitmap(runs: DataFrame) -> np.ndarray:
     return bits
 
 
-def _cut(packed: bytes, window: int) -> list[bytes]:
+def _cut(packed: bytes, window: int) -> Iterator[bytes]:
     ends = [i for i, c in enumerate(packed) if c == 32] + [len(packed)]
     starts = [0, *(e + 1 for e in ends[:-1])]
-    return [packed[a:b] for a, b in zip(starts, ends[window - 1:], strict=False)]
+    return (packed[a:b] for a, b in zip(starts, ends[window - 1:], strict=False))
 
 
 _FIRSTS = "least long, run long, firsts array<struct<a:long,b:long,first:long>>"
@@ -155,14 +155,15 @@ def _first_documents(strings: DataFrame, crowded: DataFrame, window: int) -> Dat
     return usual.union(alone.join(least_id, "w").groupBy("least", "run").agg(F.collect_list(each).alias("firsts")))
 
 
-def repeated_ranges(docs: DataFrame, window: int = 50, max_bucket: int = 5_000) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int = 50, max_bucket: int = 100_000) -> DataFrame:
     """(key, gone): word ranges of each row that an earlier document holds too."""
 
     def names(doc, key, words, starts, least):
         runs = [xxhash.xxh64_intdigest(_packed(words, a, b, window), 42) for a, b in pairwise(starts)]
-        return [(doc, key, a, m, run - (run >> 63 << 64)) for a, m, run in zip(starts, least.tolist(), runs, strict=False)]
+        return [(doc, key, a, m, run - (run >> 63 << 64), b - a)
+                for (a, b), m, run in zip(pairwise(starts), least.tolist(), runs, strict=True)]
 
-    runs = materialize(_runs(docs, window, "id long, key long, start long, least long, run long", names))
+    runs = materialize(_runs(docs, window, "id long, key long, start long, least long, run long, windows long", names))
     sent = docs.sparkSession.sparkContext.broadcast(_shared_bitmap(runs))
 
     def strings(doc, key, words, starts, least):
@@ -173,8 +174,8 @@ def repeated_ranges(docs: DataFrame, window: int = 50, max_bucket: int = 5_000)
     packed = _runs(docs, window, "id long, least long, packed binary", strings)
     packed = packed.groupBy("least", "packed").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     packed = packed.select("*", F.xxhash64("packed").alias("run"))
-    crowded = (runs.select("least", "run").distinct().groupBy("least").count()
-               .where(F.col("count") > max_bucket).select("least"))
+    crowded = (runs.select("least", "run", "windows").distinct().groupBy("least").agg(F.sum("windows").alias("windows"))
+               .where(F.col("windows") > max_bucket).select("least"))
     firsts = _first_documents(packed, materialize(crowded), window)
     earlier = F.filter("firsts", lambda r: r["first"] < F.col("id"))
     gone = F.transform(earlier, lambda r: F.struct((F.col("start") + r["a"]).alias("start"),

@@ -1,11 +1,12 @@
 """Every operation against its plain statement, on whole tables and on odd rows."""
 
+import functools
 import os
 
 import pytest
 
 import plain
-from amplicount.llm import queries, secret_scan
+from amplicount.llm import queries, repeated_passages, secret_scan
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,18 @@ def test_repeated_passages(spark, folder):
     assert any(gone for _, gone, _ in want.values())
 
 
+def test_a_phrase_repeated_in_long_documents_is_dealt_out(spark, monkeypatch):
+    docs = [(i, "one two three " * (700 + i) + f"end {i}") for i in range(4)]  # few strings, many windows
+    crowded, first_documents = [], repeated_passages._first_documents
+    monkeypatch.setattr(repeated_passages, "_first_documents",
+                        lambda strings, of, window: crowded.append(of.count()) or first_documents(strings, of, window))
+    monkeypatch.setattr(repeated_passages, "repeated_ranges", functools.partial(repeated_passages.repeated_ranges, max_bucket=5_000))
+    out = repeated_passages.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in out.select("row.doc_id", "n_words", "n_removed", "text").collect()}
+    assert got == plain.without_repeats(docs)
+    assert crowded[0] > 0
+
+
 def test_line_rules(spark, folder):
     got = {r.doc_id: tuple(r)[1:7] for r in queries.clean_lines(spark, folder).collect()}
     assert got == {d: plain.line_figures(t) for d, t in rows(spark, folder, "documents", "doc_id", "text")}
