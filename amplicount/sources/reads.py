@@ -102,11 +102,13 @@ def duplicate_read_report(seq_reads: DataFrame) -> DataFrame:
     mate); both the exact-row grouping and the per-read grouping reuse that
     partitioning, and the per-sample totals are tiny partial aggregates.
     """
+    from amplicount.operators.joins import small_side
+
     cols = ["sample_id", "read_id", "mate", "seq", "qual", "lane", "source_file", "landed_at"]
     first_landed = seq_reads.groupBy("sample_id").agg(F.min("landed_at").alias("first_landed"))
     by_read = seq_reads.select(*cols).repartition("sample_id", "read_id", "mate")
     exact = by_read.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    exact = exact.join(first_landed, "sample_id").withColumn(
+    exact = exact.join(small_side(first_landed), "sample_id").withColumn(
         "late",
         (F.col("landed_at") > F.col("first_landed") + F.expr("INTERVAL 24 HOURS")).cast("long"),
     )
