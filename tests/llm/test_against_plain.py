@@ -6,7 +6,7 @@ import os
 import pytest
 
 import plain
-from amplicount.llm import queries, repeated_passages, secret_scan
+from amplicount.llm import personal_data, queries, repeated_passages, secret_scan
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,14 @@ def test_personal_data(spark, folder):
         assert set(filter(None, plain.span_report(want).split(","))) <= set(r.spans.split(","))
 
 
+def test_local_phones_and_spelled_addresses(spark):
+    # Invented numbers and addresses, in far too few texts to learn from.
+    texts = ["call 555-123-4567", "write to name (at) site (dot) com", "order 555-123-4567", "+1 (555) 123-4567", "+1--2--3--4--5--6--7--8--9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.report(personal_data.find_personal_data(docs)).collect()}
+    assert got == {0: "local_phone:5:17", 1: "spelled_email:9:33", 2: "", 3: "phone:0:17", 4: "phone:0:26"}
+
+
 def test_secrets(spark, folder):
     got = {r.doc_id: r for r in queries.find_secrets(spark, folder).collect()}
     for doc, text in rows(spark, folder, "documents", "doc_id", "text"):
