@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amplicount.llm import (boilerplate_lines, decontaminate, line_rules, packing, personal_data,
-                            quality_grade, repeated_passages, secret_scan, simhash, url_rules)
+from amplicount.llm import (boilerplate_lines, byte_bpe, decontaminate, line_rules, packing, personal_data,
+                            quality_grade, repeated_passages, secret_scan, simhash, source_divergence, url_rules)
 from amplicount.llm.common import read
 from amplicount.llm.url_rules import UrlRule
 
@@ -86,6 +86,19 @@ def grade_quality(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("row.doc_id", "graded.*")
 
 
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each overuses."""
+    return source_divergence.divergence(read(spark, folder, "documents"))
+
+
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document by a byte-level vocabulary, and what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    out = byte_bpe.decode(byte_bpe.encode(read(spark, folder, "documents"), ranks), ranks)
+    return out.select("row.doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 # --- stages of the corpus pipeline: the documents left, in the same columns -----
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
