@@ -35,10 +35,16 @@ MAX_HELD = 500_000
 
 
 def collapse(docs: DataFrame) -> DataFrame:
-    """(lang, text, copies): each text of a language with its copies by source."""
+    """(lang, digest, text, copies): each text of a language with its copies by source.
+
+    Copies are counted by digest, so that a text is shuffled once, and only one copy from a task.
+    """
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    copies = rows.groupBy("lang", "text", "source").agg(F.count("*").alias("n"))
-    return copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    rows = rows.withColumn("digest", F.md5("text"))
+    texts = rows.groupBy("lang", "digest").agg(F.first("text").alias("text"))
+    copies = rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("n"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    return texts.join(copies, ["lang", "digest"])
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,10 +71,15 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield held()
 
 
-def term_counts(collapsed: DataFrame) -> DataFrame:
-    """(lang, source, term, count, docs): uses of each term, and documents that hold it."""
+def term_counts(collapsed: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, source, term, count, all): uses of each kept term by the source and by its language."""
     found = collapsed.mapInPandas(_count, "lang string, source string, term string, count long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    # A task passes on one row for a term and source, so no term makes a large group.
+    found = (found.repartition("lang", "term").groupBy("lang", "term", "source")
+             .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+    term = Window.partitionBy("term", "lang")  # sorted by term first, which tells rows apart sooner
+    found = found.select("lang", "source", "term", "count", F.sum("count").over(term).alias("all"), F.sum("docs").over(term).alias("docs"))
+    return found.where(F.col("docs") >= min_docs).drop("docs")
 
 
 def _share(count: Column, total: Column, size: Column) -> Column:
@@ -83,11 +94,9 @@ def divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFrame:
     Part ``pair`` has every other source of the language, the most different first;
     part ``term`` the ``top`` terms that the source uses more than its language does.
     """
-    counts = materialize(term_counts(collapse(docs)))
-    kept = materialize(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("all"))
-                       .where(F.col("docs") >= min_docs).drop("docs"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("size"), F.sum("all").alias("lang_total"))
-    counts = counts.drop("docs").join(kept, ["lang", "term"])
+    counts = materialize(term_counts(collapse(docs), min_docs))
+    langs = (counts.select("lang", "term", "all").distinct()
+             .groupBy("lang").agg(F.count("*").alias("size"), F.sum("all").alias("lang_total")))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("held"))
     names = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     size, total = F.coalesce("size", F.lit(0)), F.coalesce("total", F.lit(0))
