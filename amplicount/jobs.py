@@ -26,11 +26,12 @@ from amplicount.operators import rings as RG
 from amplicount.plans import incremental as INC
 from amplicount.plans import report as RP
 from amplicount.plans.run import RunParams, run, sample_counts
-from amplicount.session import ensure_checkpoint_dir, ship_package, work_dir
+from amplicount.session import ensure_checkpoint_dir, ship_package, stored, work_dir
 from amplicount.sources import reads as RD
 from amplicount.sources import samplesheet as SS
 from amplicount.sources import sinks as SK
 from amplicount.sources.counts import count_table_scan as _count_table_scan
+from amplicount.sources.sequence_files import sequence_scan
 from amplicount.sources.tables import Tables
 
 
@@ -91,16 +92,19 @@ def count_table_scan(spark, folder):
     return _tallies(spark, folder)
 
 
+def _exported(spark, folder, export, suffix: str, outdir: str | None) -> DataFrame:
+    """Records stored once, then written as one file per sample and mate."""
+    records = stored(export(_intake(spark, folder)), "records")
+    SK.write_records(records, outdir or work_dir(spark, "export"), suffix)
+    return records
+
+
 def fastq_export(spark, folder, outdir: str | None = None):
-    rec = SK.fastq_export(_intake(spark, folder))
-    SK.write_records(rec, outdir or work_dir(spark, "fastq"))
-    return rec
+    return _exported(spark, folder, SK.fastq_export, ".fastq", outdir)
 
 
 def fasta_export(spark, folder, outdir: str | None = None):
-    rec = SK.fasta_export(_intake(spark, folder))
-    SK.write_records(rec, outdir or work_dir(spark, "fasta"))
-    return rec
+    return _exported(spark, folder, SK.fasta_export, ".fasta", outdir)
 
 
 def publish_results(spark, folder, outdir: str | None = None):
@@ -426,15 +430,11 @@ def hamming_clusters(spark, folder):
 def fastq_scan(spark, folder, outdir: str | None = None):
     """Round trip: clean reads written as FASTQ files, then scanned back.
 
-    Returns (sample_id, mate, read_id, seq, qual) parsed from the files; the
-    sample and mate come from the folder names the FASTQ sink writes.
+    Returns (sample_id, mate, read_id, seq, qual); the sample and mate come from the names of the files.
     """
-    from amplicount.sources.fastq import sequence_scan
-
     out = outdir or work_dir(spark, "fastq-scan")
-    SK.write_records(SK.fastq_export(_intake(spark, folder)), out)
-    recs = sequence_scan(spark, out)
-    return recs.select(
-        F.regexp_extract("path", r"sample_id=([^/]*)", 1).alias("sample_id"),
-        F.regexp_extract("path", r"mate=([0-9]+)", 1).cast("int").alias("mate"),
-        "read_id", "seq", "qual")
+    fastq_export(spark, folder, out)
+    reads, _ = sequence_scan(spark, out, strict=True)
+    return reads.select(
+        F.regexp_extract("path", r"^(.*)_R[12]\.fastq$", 1).alias("sample_id"),
+        F.regexp_extract("path", r"_R([12])\.fastq$", 1).cast("int").alias("mate"), "read_id", "seq", "qual")

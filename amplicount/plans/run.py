@@ -52,12 +52,12 @@ class RunParams:
 FREQ_SCHEMA = "sample_id string, cutoff int, barcode string, n bigint, freq double"
 
 
-def usable_sheet(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
+def usable_sheet(sheet: DataFrame, files: DataFrame, constructs: DataFrame,
                  params: RunParams) -> tuple[DataFrame, DataFrame]:
     """(sheet of runnable samples, missing inputs); raises when strict."""
-    missing = missing_inputs(sheet, seq_reads, constructs, params.paired)
+    missing = missing_inputs(sheet, files, constructs, params.paired)
     if params.strict:
-        check_inputs(sheet, seq_reads, constructs, params.paired)
+        check_inputs(sheet, files, constructs, params.paired)
         return sheet, missing
     return sheet.join(missing.select("sample_id").distinct(), "sample_id", "left_anti"), missing
 
@@ -104,10 +104,15 @@ def correct_and_freq(counts: DataFrame, params: RunParams) -> dict[str, DataFram
 
 
 def run(sheet: DataFrame, seq_reads: DataFrame, constructs: DataFrame,
-        params: RunParams | None = None, outdir: str | None = None) -> dict[str, DataFrame]:
-    """Run the whole workflow; publish into ``outdir`` when given."""
+        params: RunParams | None = None, outdir: str | None = None,
+        files: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Run the whole workflow; publish into ``outdir`` when given.
+
+    ``files`` lists the delivered read files as ``source_file``; without it, the
+    reads tell which there are.
+    """
     params = params or RunParams()
-    ok_sheet, missing = usable_sheet(sheet, seq_reads, constructs, params)
+    ok_sheet, missing = usable_sheet(sheet, seq_reads if files is None else files, constructs, params)
     out = sample_counts(seq_reads, ok_sheet, constructs, params)
     out["missing_inputs"] = missing
     out["dropped_samples"] = counting.dropped_samples(ok_sheet, out["counts"], out["reads"])

@@ -22,12 +22,13 @@ def read_count_files(spark, path: str, sep: str = "\t") -> DataFrame:
     Spark's partitioned writers name it), taken from the file metadata column.
     """
     df = (
-        spark.read.schema("barcode string, count long").option("sep", sep)
-        .option("header", "false").csv(path)
+        spark.read.schema("barcode string, count long").option("sep", sep).option("quote", "")
+        .option("header", "false").option("recursiveFileLookup", "true").csv(path)
     )
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    sample = F.regexp_replace(folder, "^sample_id=", "")
-    return df.select(sample.alias("sample_id"), "barcode", "count")
+    plain = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    folder = plain(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+    sample = F.when(folder.startswith("sample_id="), plain(F.substring(folder, 11, 1 << 20))).otherwise(folder)
+    return df.select(sample.alias("sample_id"), F.coalesce("barcode", F.lit("")).alias("barcode"), "count")
 
 
 # DuckDB SQL stating the same result (checked by the tests): the stored-count scan.

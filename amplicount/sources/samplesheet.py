@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amplicount.sources.sequence_files import path_below
+
 
 class MissingInputsError(RuntimeError):
     """Raised when a run is asked to start while inputs are absent."""
 
 
+def read_sheets(spark: SparkSession, folder: str, name: str = "samples.csv") -> DataFrame:
+    """(sheet, sample_id, r1, r2, construct): the lines of every sheet below a folder.
+
+    A sheet is a CSV file with the header id,r1,r2,construct; ``sheet`` is its path from the folder.
+    """
+    lines = (spark.read.schema("id string, r1 string, r2 string, construct string")
+             .option("header", "true").option("enforceSchema", "false")
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", name).csv(folder))
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(path_below(spark, folder, uri).alias("sheet"), F.col("id").alias("sample_id"), "r1", "r2", "construct")
+
+
 def samplesheet_scan(sheet: DataFrame, paired: bool = True) -> DataFrame:
     """One row per sample of the manifest.
 

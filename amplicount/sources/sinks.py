@@ -1,8 +1,6 @@
 """Sinks: FASTQ/FASTA text and the published output folder layout.
 
-Text outputs are written with ``partitionBy('sample_id', 'mate')``: each
-sample and mate gets its own folder of part files, written in parallel by
-many tasks (concatenating the parts in name order gives the single file).
+Text outputs are one file per sample and mate, such as ``<sample>_R1.fastq``.
 Result tables are CSV (header, one folder per sample and cutoff) plus a JSON
 log of the run parameters.
 """
@@ -10,11 +8,17 @@ log of the run parameters.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amplicount.sources import store
+from amplicount.sources.sequence_files import files_below, open_filesystem
+
 
 def fastq_export(reads: DataFrame) -> DataFrame:
     """(sample_id, mate, read_id, record) with the 4-line FASTQ record.
@@ -42,14 +46,42 @@ def clustered(df: DataFrame, keys: list) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def write_records(records: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write ``record`` text under ``path/sample_id=../mate=../``, in read order."""
-    ordered = clustered(records, ["sample_id", "mate", "read_id"])
-    w = ordered.select("sample_id", "mate", "record").write.mode("errorifexists").partitionBy(
-        "sample_id", "mate")
-    if compression:
-        w = w.option("compression", compression)
-    w.text(path)
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy the parts of each file, in order, into one file that then gets its name."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            filesystem, target = open_filesystem(file["target"])
+            filesystem.create_dir(target.rpartition("/")[0], recursive=True)
+            unfinished = f"{target}.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(unfinished) as out:
+                for part in file["parts"]:
+                    with filesystem.open_input_stream(open_filesystem(part)[1], compression=None) as f:
+                        while block := f.read(8 << 20):
+                            out.write(block)
+            filesystem.move(unfinished, target)
+        yield batch.select(["target"])
+
+
+def write_files(lines: DataFrame, path: str, order: list[str]) -> None:
+    """Write text ``lines`` (file, line, and the ``order`` columns) as one file each under ``path``.
+
+    Many tasks write sorted parts, so no file's lines are sorted in one task. The
+    parts are then joined by copying them as streams, a task for each file.
+    """
+    spark, parts = lines.sparkSession, f"{path.rstrip('/')}/_parts"
+    clustered(lines, ["file", *order]).select("file", "line").write.partitionBy("file").text(parts)
+    found = files_below(spark, parts).where(F.col("path").startswith("file="))
+    name = F.url_decode(F.replace(F.regexp_extract("path", "^file=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+    files = found.groupBy(F.concat(F.lit(f"{path.rstrip('/')}/"), name).alias("target")).agg(F.array_sort(F.collect_list("uri")).alias("parts"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    files.repartition(tasks).mapInArrow(_join_parts, "target string").count()
+    store.delete(spark, parts)
+
+
+def write_records(records: DataFrame, path: str, suffix: str) -> None:
+    """Write each sample's and mate's ``record`` texts as one file, in read order."""
+    file = F.concat("sample_id", F.lit("_R"), "mate", F.lit(suffix))
+    write_files(records.select(file.alias("file"), F.col("record").alias("line"), "read_id"), path, ["read_id"])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

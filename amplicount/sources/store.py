@@ -34,6 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
