@@ -11,6 +11,8 @@ import plain
 from amplicount.llm import boilerplate_lines, decontaminate, quality_grade, simhash
 
 DOCS = "doc_id long, text string, source string, key string, line int"
+WHITE = " \t\r\x0b\x0c"
+NO_ID = 1 << 63
 PASSAGE = " ".join(f"item{i}" for i in range(15))
 
 
@@ -23,10 +25,10 @@ def usual(places):
     return most([most(own) for own in places.values()])
 
 
-def without_boilerplate(docs, min_sites):
+def without_boilerplate(docs, min_sites, article=10):
     """(doc_id, text, n_lines, n_removed) of each row, by counting the sites and neighbours of every line."""
     sites, before, after = defaultdict(set), defaultdict(lambda: defaultdict(list)), defaultdict(lambda: defaultdict(list))
-    full = [["^", *(x for x in (text or "").split("\n") if x.strip(" ")), "$"] for _, text, _ in docs]
+    full = [["^", *(x.strip(WHITE) for x in (text or "").split("\n") if x.strip(WHITE)), "$"] for _, text, _ in docs]
     for (_, _, site), lines in zip(docs, full, strict=True):
         for a, line, b in zip(lines, lines[1:], lines[2:], strict=False):
             if site is not None:
@@ -39,9 +41,18 @@ def without_boilerplate(docs, min_sites):
     pairs = {(a, b) for lines in full for a, b in pairwise(lines) if {a, b} <= common and right[a] == b and left[b] == a}
     while more := {x for pair in pairs if gone & set(pair) for x in pair} - gone:
         gone |= more
+    keeper = {}  # of lines in long blocks, the first document
+    for (doc, *_), lines in zip(docs, full, strict=True):
+        blocks = [[]]
+        for a, x in pairwise(lines):
+            if not (a in common and x in common and right[a] == x and left[x] == a):
+                blocks.append([])
+            blocks[-1].append(x)
+        for x in {x for own in blocks if len(set(own)) >= article for x in own}:
+            keeper[x] = min(keeper.get(x, NO_ID), NO_ID if doc is None else doc)
     for doc, text, _ in docs:
         lines = [] if text is None else text.split("\n")
-        kept = [x for x in lines if x not in gone]
+        kept = [x for x in lines if x.strip(WHITE) not in gone or keeper.get(x.strip(WHITE)) == (NO_ID if doc is None else doc)]
         yield doc, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
@@ -76,6 +87,14 @@ def test_notices_go_and_copies_stay(spark):
     assert got == {d: (f"page {d}", 4) if d < 20 else (t, 0) for d, t, _ in rows} | {41: ("", 4)}
 
 
+def test_an_article_in_many_frames_stays_once(spark):
+    story = [f"line {i} of a story that many sites have" for i in range(30)]
+    rows = [(i, "\r\n".join(["Share this page", f"{i} above", "", *story, f"{i} below"]), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    got = {r.doc_id: r.text for r in boilerplate_lines.remove_boilerplate(docs).select("row.doc_id", "text").collect()}
+    assert got == {i: "\n".join([f"{i} above\r", "\r", *[f"{x}\r" for x in story if i == 0], f"{i} below"]) for i in range(12)}
+
+
 def test_grades_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     grades = quality_grade.graded(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
@@ -98,7 +117,9 @@ def test_benchmark_passages_are_cut(spark):
     clean = " ".join(f"own{i}" for i in range(500))
     docs = spark.createDataFrame([(1, clean), (2, f"{clean}. {PASSAGE.upper()}! {clean}"), (3, f"few words {PASSAGE}"), (4, None), (5, "")],
                                  "doc_id long, text string")
-    items = spark.createDataFrame([(1, PASSAGE), (2, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, PASSAGE), (2, None), (None, PASSAGE), (None, None)], "item_id long, text string")
+    found = decontaminate.judged(decontaminate.find_passages(docs, items)).select("row.doc_id", "items", "n_items").collect()
+    assert {r.doc_id: (r.items, r.n_items) for r in found} == {i: ([-1, 1], 2) if i in (2, 3) else ([], 0) for i in range(1, 6)}
     got = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, items).collect()}
     assert got == {1: clean, 2: f"{clean}. ! {clean}", 4: None, 5: ""}
 
