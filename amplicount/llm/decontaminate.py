@@ -130,6 +130,8 @@ class PassageAutomaton:
         return hits, items
 
 
+#: The id under which items without one are reported.
+NO_ID = -1
 _FOUND = "n_words long, hits array<struct<start:long,end:long>>, items array<long>"
 
 
@@ -170,7 +172,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_c
     blocks = -(-size // max_chars) or 1
     out = wrapped(docs, text=docs["text"])
     for block in range(blocks):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
+        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        own = own.select(F.coalesce("item_id", F.lit(NO_ID)), "text")
         sent = docs.sparkSession.sparkContext.broadcast(PassageAutomaton([tuple(r) for r in own.collect()], window))
         find = _finder(sent)
         out = out.withColumn("now", find("text"))
