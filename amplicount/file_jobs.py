@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amplicount import jobs
+from amplicount.operators import compare
 from amplicount.operators import correct as C
 from amplicount.operators.counting import rank_within_groups
 from amplicount.operators.joins import small_side
+from amplicount.operators.multicolumn import multi_column_stats, write_stats_log
 from amplicount.plans import report as RP
 from amplicount.plans.run import RunParams, run, sample_counts, usable_sheet
 from amplicount.session import ensure_checkpoint_dir, ship_package, stored, work_dir
@@ -93,6 +95,20 @@ def stats_across_runs(spark: SparkSession, tables: str, folder: str, outdir: str
     return stacked
 
 
+def pooled_correct(spark: SparkSession, path: str, outdir: str | None = None) -> DataFrame:
+    """A CSV count table of all samples (sample_id, barcode, count), corrected as one.
+
+    Written are the corrected table, as CSV, and a JSON log of parameters and figures.
+    """
+    _ready(spark)
+    table = spark.read.option("header", "true").csv(path).select("sample_id", "barcode", F.col("count").cast("long").alias("count"))
+    out, params = outdir or work_dir(spark, "pooled"), {"min_centroid": 2, "max_edits": 3, "rate": 0.1}
+    corrected = stored(compare.pooled_correct(table, **params), "pooled")
+    write_table(corrected, f"{out}/corrected")
+    write_stats_log(multi_column_stats(table, ["barcode"], "count", **params), f"{out}/log", params)
+    return corrected
+
+
 def correct_count_files(spark: SparkSession, folder: str, outdir: str | None = None, min_centroid: int = 2,
                         max_edits: int = 3, rate: float = 0.1) -> DataFrame:
     """The correction of each sample's count file: the lines of its three result files.

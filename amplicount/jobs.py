@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from amplicount.functions.poisson import min_parent_table
 from amplicount.operators import alignments as AL
 from amplicount.operators import cluster as CL
+from amplicount.operators import compare as CM
 from amplicount.operators import constructs as CO
 from amplicount.operators import correct as C
 from amplicount.operators import counting as N
@@ -55,6 +56,13 @@ def _intake(spark, folder) -> DataFrame:
     return P.intake_by_pair(t.seq_reads, t.sample_sheet)
 
 
+def _written(df: DataFrame, name: str, outdir: str | None, partition_by=("sample_id",), sort_by=None) -> DataFrame:
+    """``df`` computed once, and written as CSV with a folder for each value of ``partition_by``."""
+    df = stored(df, name)
+    SK.write_table(df, f"{outdir or work_dir(df.sparkSession, 'results')}/{name}", list(partition_by), sort_by)
+    return df
+
+
 # --- sources and sinks -------------------------------------------------------
 
 def samplesheet_scan(spark, folder, paired: bool = True):
@@ -79,9 +87,9 @@ def read_intake(spark, folder, outdir: str | None = None):
     return spark.read.schema(schema).parquet(f"{out}/reads").select(*RD.READ_COLUMNS)
 
 
-def quarantine_bad_records(spark, folder):
+def quarantine_bad_records(spark, folder, outdir: str | None = None):
     t = _t(spark, folder)
-    return RD.quarantine_bad_records(t.seq_reads, t.sample_sheet)
+    return _written(RD.quarantine_bad_records(t.seq_reads, t.sample_sheet), "quarantine", outdir, ())
 
 
 def duplicate_read_report(spark, folder):
@@ -159,6 +167,11 @@ def read_qc_report(spark, folder):
     return P.read_qc_report(_intake(spark, folder), _t(spark, folder).sample_sheet)
 
 
+def read_position_report(spark, folder):
+    """Bases and quality at every read position, before and after the quality filter."""
+    return P.read_position_report(_intake(spark, folder), _t(spark, folder).sample_sheet)
+
+
 def read_stats(spark, folder):
     return P.read_stats(_intake(spark, folder))
 
@@ -192,8 +205,9 @@ def barcode_stats(spark, folder):
     return X.barcode_stats(_extracted(spark, folder, keep_unmatched=True))
 
 
-def barcode_counts(spark, folder):
-    return X.barcode_counts(X.length_filter(_extracted(spark, folder)))
+def barcode_counts(spark, folder, outdir: str | None = None):
+    counts = X.barcode_counts(X.length_filter(_extracted(spark, folder)))
+    return _written(counts, "barcode_counts", outdir, sort_by=["barcode"])
 
 
 def exact_barcode_counts(spark, folder):
@@ -256,8 +270,9 @@ def correction_map(spark, folder):
     return _cmap(spark, folder)
 
 
-def corrected_counts(spark, folder):
-    return C.corrected_counts(_cmap(spark, folder))
+def corrected_counts(spark, folder, outdir: str | None = None):
+    return _written(C.corrected_counts(_cmap(spark, folder)), "corrected_counts", outdir,
+                    sort_by=[F.col("count").desc(), F.col("barcode")])
 
 
 def corrected_with_low_count(spark, folder):
@@ -268,16 +283,19 @@ def correction_stats(spark, folder):
     return C.correction_stats(_cmap(spark, folder))
 
 
-def corrected_freqs(spark, folder, cutoffs=2):
-    return RP.corrected_freqs(_tallies(spark, folder), cutoffs)
+def corrected_freqs(spark, folder, cutoffs=2, outdir: str | None = None):
+    outdir = outdir or work_dir(spark, "results")
+    freqs = _written(RP.corrected_freqs(_tallies(spark, folder), cutoffs), "freqs", outdir, ["cutoff", "sample_id"])
+    SK.write_table(N.unique_barcodes(freqs), f"{outdir}/unique_barcodes", ["cutoff", "sample_id"])
+    return freqs
 
 
 def correction_sweep(spark, folder, min_centroids=(1, 2, 5)):
     return C.correction_sweep(_tallies(spark, folder), min_centroids)
 
 
-def ranked_counts(spark, folder):
-    return N.ranked_counts(C.corrected_counts(_cmap(spark, folder)))
+def ranked_counts(spark, folder, outdir: str | None = None):
+    return _written(N.ranked_counts(C.corrected_counts(_cmap(spark, folder))), "ranked_counts", outdir, sort_by=["rank_no"])
 
 
 def barcode_sharing(spark, folder):
@@ -289,12 +307,38 @@ def library_evenness(spark, folder):
     return N.library_evenness(C.corrected_counts(_cmap(spark, folder, min_centroid=1)))
 
 
-def all_barcodes_freq(spark, folder, cutoffs=(2, 5)):
-    return RP.all_barcodes_freq(RP.corrected_freqs(_tallies(spark, folder), cutoffs))
+def all_barcodes_freq(spark, folder, cutoffs=(2, 5), outdir: str | None = None):
+    return _written(RP.all_barcodes_freq(RP.corrected_freqs(_tallies(spark, folder), cutoffs)), "all_barcodes_freq", outdir, ["cutoff"])
+
+
+def all_uniq_barcodes(spark, folder, cutoffs=(2, 5), outdir: str | None = None):
+    return _written(RP.all_uniq_barcodes(RP.corrected_freqs(_tallies(spark, folder), cutoffs)), "all_uniq_barcodes", outdir, ["cutoff"])
+
+
+def _pooled(spark, folder) -> DataFrame:
+    return CM.pooled_counts(CM.pooled_correct(_t(spark, folder).bc_tallies))
+
 
+def selection_change(spark, folder, baseline: str | None = None, cutoff: int = 2, outdir: str | None = None):
+    """Each barcode's frequency against the baseline sample's; barcodes lost per sample are written."""
+    change, lost = CM.selection_change(_pooled(spark, folder), baseline, cutoff)
+    _written(lost, "lost_barcodes", outdir, ())
+    return change
 
-def all_uniq_barcodes(spark, folder, cutoffs=(2, 5)):
-    return RP.all_uniq_barcodes(RP.corrected_freqs(_tallies(spark, folder), cutoffs))
+
+def sample_similarity(spark, folder):
+    """Pairs of samples by the barcodes they share."""
+    return CM.sample_similarity(_pooled(spark, folder))
+
+
+def sequencing_saturation(spark, folder):
+    """Barcodes that each sample would have shown with fewer reads, singletons included."""
+    return N.sequencing_saturation(C.corrected_counts(_cmap(spark, folder, min_centroid=1)))
+
+
+def cluster_members(spark, folder):
+    """Every barcode with the center of its Hamming cluster."""
+    return CL.cluster_members(CL.hamming_cluster(_tallies(spark, folder)))
 
 
 def multi_column_correct(spark, folder):
@@ -305,8 +349,10 @@ def multi_column_audit(spark, folder):
     return MC.multi_column_audit(_t(spark, folder).dual_tallies)
 
 
-def multi_column_stats(spark, folder):
-    return MC.multi_column_stats(_t(spark, folder).dual_tallies)
+def multi_column_stats(spark, folder, outdir: str | None = None):
+    stats = stored(MC.multi_column_stats(_t(spark, folder).dual_tallies), "column_stats")
+    MC.write_stats_log(stats, f"{outdir or work_dir(spark, 'results')}/correction_log")
+    return stats
 
 
 def hamming_cluster(spark, folder):
@@ -328,6 +374,16 @@ def cigar_project(spark, folder):
     return AL.cigar_project(_t(spark, folder).alignments)
 
 
+def alignment_consensus(spark, folder):
+    """The consensus of each sample's aligned reads at every covered position."""
+    return AL.alignment_consensus(_t(spark, folder).alignments)
+
+
+def construct_variants(spark, folder):
+    """Positions where aligned reads disagree with the construct's map."""
+    return AL.construct_variants(alignment_consensus(spark, folder), _t(spark, folder).constructs)
+
+
 # --- whole runs and reports ------------------------------------------------------------------
 
 def _run(spark, folder, params: RunParams, publish: bool = True):
@@ -385,18 +441,18 @@ def dropped_samples(spark, folder):
     return N.dropped_samples(t.sample_sheet, out["counts"], out["reads"])
 
 
-def sample_summary(spark, folder, correct: bool = True):
+def sample_summary(spark, folder, correct: bool = True, outdir: str | None = None):
     out = _paired_counts(spark, folder)
     cs = C.correction_stats(C.correct_counts(out["counts"])) if correct else None
-    return RP.sample_summary(out["read_stats"], out["barcode_stats"], cs)
+    return _written(RP.sample_summary(out["read_stats"], out["barcode_stats"], cs), "summary", outdir)
 
 
 def stats_long(spark, folder):
     return RP.stats_long(sample_summary(spark, folder))
 
 
-def all_stats(spark, folder):
-    return RP.all_stats([sample_summary(spark, folder)])
+def all_stats(spark, folder, outdir: str | None = None):
+    return _written(RP.all_stats([sample_summary(spark, folder, outdir=outdir)]), "all_stats", outdir, ())
 
 
 # --- reports that the main jobs call for ------------------------------------------------------

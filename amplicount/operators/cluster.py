@@ -43,7 +43,7 @@ def masked_keys(barcode: F.Column, d: int) -> F.Column:
             lambda i: F.transform(F.sequence(i + 1, n),
                                   lambda j: F.overlay(F.overlay(barcode, F.lit(MASK), i, F.lit(1)),
                                                       F.lit(MASK), j, F.lit(1)))))
-        return F.when(n >= 2, pairs).otherwise(F.array(barcode))
+        return F.when(n >= 2, pairs).otherwise(F.array(F.repeat(F.lit(MASK), n)))
     raise ValueError("d must be 0, 1 or 2")
 
 
@@ -88,6 +88,11 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
                     F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))
 
 
+def cluster_members(members: DataFrame, keys=("sample_id",)) -> DataFrame:
+    """(keys..., barcode, count, center): every barcode with the center of its cluster."""
+    return members.select(*keys, "barcode", "count", F.col("cluster").alias("center"))
+
+
 def cluster_summary(members: DataFrame, keys=("sample_id",)) -> DataFrame:
     """Per cluster: members and reads."""
     return members.groupBy(*keys, "cluster").agg(

@@ -98,6 +98,23 @@ def library_evenness(counts: DataFrame) -> DataFrame:
         "barcodes_50", "barcodes_90")
 
 
+def sequencing_saturation(counts: DataFrame, steps: int = 10) -> DataFrame:
+    """(sample_id, tenth, reads, expected_barcodes): distinct barcodes expected among fewer reads.
+
+    Of N reads, r are drawn without replacement. A barcode of n reads is missed with the
+    chance C(N - n, r) / C(N, r), the product of 1 - r / (N - i) for i below n. Beyond
+    ``8000`` factors of at most 0.9 it is 0 to any precision. Barcodes of equal counts are taken together.
+    """
+    by_count = counts.groupBy("sample_id", F.col("count").alias("n")).agg(F.count(F.lit(1)).alias("k"))
+    total = F.sum(F.col("n") * F.col("k")).over(Window.partitionBy("sample_id"))
+    rows = by_count.withColumn("total", total).select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("tenth"))
+    rows = rows.withColumn("reads", F.expr(f"total * tenth div {steps}"))
+    missed = F.aggregate(F.sequence(F.lit(0).cast("long"), F.least(F.col("n"), F.lit(8000)) - 1), F.lit(0.0),
+                         lambda sum, i: sum + F.log1p(-F.col("reads") / (F.col("total") - i)))
+    seen = F.when(F.col("n") > F.col("total") - F.col("reads"), 1.0).otherwise(-F.expm1(missed))
+    return rows.groupBy("sample_id", "tenth", "reads").agg(F.sum(F.col("k") * seen).alias("expected_barcodes"))
+
+
 def histogram_sample_count(hist: DataFrame) -> DataFrame:
     """Number of distinct samples in a histogram (for chart layout)."""
     return hist.agg(F.count_distinct("sample_id").alias("samples"))

@@ -105,6 +105,25 @@ def read_stats(reads: DataFrame) -> DataFrame:
     )
 
 
+def read_position_report(reads: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Base counts and mean quality at every position, before and after the quality filter.
+
+    Reads are flagged once. Positions are summed before the shuffle, so it grows with
+    samples and positions, not with reads.
+    """
+    flagged = quality_filter(reads, sheet, keep_flags=True)
+    bases = F.arrays_zip(F.split("seq", "").alias("base"), F.coalesce(F.split("qual", ""), F.array().cast("array<string>")).alias("q"))
+    each = flagged.where("seq != ''").select("sample_id", "mate", "kept", F.posexplode(bases).alias("at", "x"))
+    each = each.select("sample_id", "mate", "kept", (F.col("at") + 1).alias("position"), F.lower("x.base").alias("base"),
+                       (F.ascii("x.q") - 33).alias("quality")).where("base != ''")
+    counted = [F.count_if(F.col("base") == b).alias(b) for b in "acgtn"]
+    sums = each.groupBy("sample_id", "mate", "kept", "position").agg(
+        F.count("*").alias("reads"), *counted, F.sum("quality").alias("quality"), F.count("quality").alias("rated"))
+    stages = F.explode(F.when(F.col("kept"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before"))))
+    return sums.withColumn("stage", stages).groupBy("sample_id", "mate", "stage", "position").agg(
+        *[F.sum(c).alias(c) for c in ("reads", *"acgtn")], F.try_divide(F.sum("quality"), F.sum("rated")).alias("mean_quality"))
+
+
 def read_qc_report(reads: DataFrame, sheet: DataFrame, q: int = 15, max_low_pct: float = 40,
                    max_n: int = 5, min_len: int = 15) -> DataFrame:
     """Per sample quality before and after the quality filter, and drop reasons.
