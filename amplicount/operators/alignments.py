@@ -45,7 +45,7 @@ def alignment_consensus(alignments: DataFrame) -> DataFrame:
     written = cigar_project(alignments).select("sample_id", "bases", F.array_join("bases", "|").alias("text"))
     ahead = F.length("text") - F.length(F.ltrim("text", F.lit("|")))
     behind = F.length("text") - F.length(F.rtrim("text", F.lit("|")))
-    size = F.greatest(F.size("bases") - ahead - behind, F.lit(0))  # nothing if there are no bases
+    size = F.when(F.btrim("text", F.lit("|")) == "", 0).otherwise(F.size("bases") - ahead - behind)
     covered = written.select("sample_id", F.size("bases").alias("ref_len"), (ahead + 1).alias("first"),
                              F.slice("bases", ahead + 1, size).alias("own"))
     each = covered.select("sample_id", "ref_len", "first", F.posexplode("own").alias("at", "base"))

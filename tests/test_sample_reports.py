@@ -44,7 +44,7 @@ def piled(rows):
 
 def test_consensus_and_variants(spark, folder):
     # Made-up alignments with bases ahead of the reference and behind it, no bases, and unusual operations.
-    odd = [(i, "s", "r", "ACGTACGTAC", 8, 1, start, ops) for i, (start, ops) in enumerate([
+    odd = [(i, "s", "r", "ACGTACGTAC", 8 if ops else 1, 1, start, ops) for i, (start, ops) in enumerate([
         (2, [(2, "M"), (1, "I"), (1, "M"), (1, "D"), (2, "M")]), (-1, [(6, "M")]), (6, [(9, "M")]), (1, [(5, "D")]), (1, []),
         (3, [(0, "M"), (2, "S"), (2, "H"), (2, "="), (3, "N"), (2, "D"), (1, "X")])])]
     given = read_table(spark, folder, "alignments")
