@@ -30,8 +30,8 @@ from amplicount.llm.common import wrapped
 #: one blank before it, then white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CUT, _OTHER_BLANK = regex.compile(r" (?=\S)"), regex.compile(r" (?!\S)")
-#: Encoded stretches, and results of each kind about tokens, that a worker process keeps.
-MAX_STRETCHES = 400_000
+#: Encoded stretches, encoded pieces, and results of each kind about tokens, that a worker process keeps.
+MAX_STRETCHES = 500_000
 MAX_RESULTS = 1_000_000
 
 
@@ -59,11 +59,10 @@ class BytePairs:
         self.parts: dict[int, tuple[int, int]] = {}
         for i, token in enumerate(tokens):
             self._take_apart(i, token)
-        #: What has been read, as far back as it begins a token; numbered.
-        self.begun = [b""]
+        #: What has been read, as far back as it begins a token, numbered; and the longest token at its end.
+        self.begun, self.top = [b""], [-1]
         self.number = {t[:n]: None for t in tokens for n in range(1, len(t) + 1)} | {b"": 0}
         self.step = _Lookup(lambda key: self._read(self.begun[key >> 8] + bytes([key & 255])))
-        self.top = _Lookup(lambda begun: self._ending(self.begun[begun]))
         self.shorter = _Lookup(lambda token: self._ending(tokens[token][1:]))
         #: Whether two tokens, as first * 2**32 + second, are the encoding of their bytes together.
         self.fits = _Lookup(lambda pair: self._meet(pair >> 32, pair & 0xFFFFFFFF))
@@ -74,6 +73,7 @@ class BytePairs:
         if self.number[data] is None:
             self.number[data] = len(self.begun)
             self.begun.append(data)
+            self.top.append(self._ending(data))
         return self.number[data]
 
     def _ending(self, data: bytes) -> int:
@@ -191,11 +191,15 @@ class TextEncoder:
         self.pairs = BytePairs([token for _, token in lines])
         self.pieces = regex.compile(split)
         self.known: dict[str, bytes] = {}
+        self.coded: dict[bytes, bytes] = {}
 
     def _encode(self, stretches: Iterable[str]) -> Iterator[bytes]:
-        cut = [[p.encode() for p in self.pieces.findall(s)] for s in stretches]
-        piece, ids = Piece(self.pairs), {}
-        for data in sorted({p for own in cut for p in own}):
+        cut = [tuple([p.encode() for p in self.pieces.findall(s)]) for s in stretches]
+        piece, ids = Piece(self.pairs), self.coded
+        new = {p for own in cut for p in own}
+        if len(ids) + len(new) > MAX_STRETCHES:
+            ids.clear()
+        for data in sorted(new.difference(ids)):
             piece.become(data)
             ids[data] = array("I", piece.ids()).tobytes()
         return (b"".join(map(ids.__getitem__, own)) for own in cut)
