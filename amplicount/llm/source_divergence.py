@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from amplicount.session import materialize
 
-#: ASCII letters in lower case stay, other ASCII characters become blanks, and so do not the bytes of others.
+#: ASCII letters in lower case and the bytes of characters beyond ASCII stay; other ASCII characters become blanks.
 LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Counted terms that a task holds before it passes them on.
 MAX_HELD = 500_000
