@@ -241,3 +241,33 @@ def _linked_search(reads: list[str], up: str, dn: str, error_rate: float, min_ov
             out_a.append(None)
             out_b.append(None)
     return out_score, out_a, out_b
+
+
+def _first_end(reads: list[str], flank: str, edits: int) -> np.ndarray:
+    """Per read, where the first stretch within ``edits`` of the whole flank ends, or -1."""
+    R, n = pack(reads)
+    at = np.arange(R.shape[1] + 1, dtype=np.int32)
+    cost = np.zeros((len(reads), len(at)), np.int32)  # of the flank so far, by where it ends
+    for i, code in enumerate(flank.encode("latin-1"), 1):
+        step = np.minimum(cost[:, :-1] + ~_MATCH[code][R], cost[:, 1:] + 1)
+        cost = np.concatenate([np.full((len(reads), 1), i, np.int32), step], axis=1)
+        cost = np.minimum.accumulate(cost - at, axis=1) + at  # bases that only the read has
+    found = (cost <= edits) & (at <= n[:, None])
+    return np.where(found.any(axis=1), found.argmax(axis=1), -1)
+
+
+def holds_flanks(reads: list[str], up: str, dn: str, error_rate: float) -> np.ndarray:
+    """Which reads hold the whole of ``up`` and, after its end, the whole of ``dn``.
+
+    Each flank may differ by ``floor(error_rate * length)`` substitutions, insertions and deletions.
+    """
+    k_up, k_dn = (int(math.floor(error_rate * len(f) + 1e-9)) for f in (up, dn))
+    found = _seeded(reads, up, k_up) & _seeded(reads, dn, k_dn)
+    maybe = np.flatnonzero(found)
+    done = 0
+    for chunk in _chunks([reads[i] for i in maybe]):
+        ends = _first_end(chunk, up, k_up)
+        rests = [r[e:] if e >= 0 else "" for r, e in zip(chunk, ends)]
+        found[maybe[done:done + len(chunk)]] = (ends >= 0) & (_first_end(rests, dn, k_dn) >= 0)
+        done += len(chunk)
+    return found

@@ -17,10 +17,12 @@ from amplicount.functions.poisson import min_parent_table
 from amplicount.operators import alignments as AL
 from amplicount.operators import cluster as CL
 from amplicount.operators import compare as CM
+from amplicount.operators import construct_check as CK
 from amplicount.operators import constructs as CO
 from amplicount.operators import correct as C
 from amplicount.operators import counting as N
 from amplicount.operators import extract as X
+from amplicount.operators import known_library as KL
 from amplicount.operators import multicolumn as MC
 from amplicount.operators import pairs as P
 from amplicount.operators import rings as RG
@@ -409,6 +411,14 @@ def run_single_raw(spark, folder, strict: bool = False):
     return _run(spark, folder, RunParams(paired=False, correct=False, strict=strict))["freqs"]
 
 
+def run_known_library(spark, folder, library: str | None = None, outdir: str | None = None):
+    """Frequencies of a known library's barcodes in all other samples; reads without a match are written per sample."""
+    outdir = outdir or work_dir(spark, "results")
+    freqs, matches = KL.known_library_run(barcode_counts(spark, folder, outdir), library)
+    _written(matches, "library_matches", outdir, ())
+    return _written(freqs, "library_freqs", outdir)
+
+
 def resume_run(spark, folder, root: str | None = None):
     t = _t(spark, folder)
     return INC.resumable_run(t.sample_sheet, t.seq_reads, t.constructs, root or work_dir(spark, "resumable"))
@@ -473,6 +483,14 @@ def orphan_mates(spark, folder):
     return P.orphan_mates(_intake(spark, folder))
 
 
+def construct_check(spark, folder, outdir: str | None = None):
+    """How many reads of each sample fit each construct; samples listed with a wrong one are written."""
+    t = _t(spark, folder)
+    check = stored(CK.construct_check(RD.read_intake(t.seq_reads, t.sample_sheet), t.sample_sheet, t.constructs), "construct_check")
+    _written(CK.wrong_constructs(check, t.sample_sheet), "wrong_constructs", outdir, ())
+    return check
+
+
 def short_anchors(spark, folder):
     """Orientation anchors too short for ten 20-mers."""
     return RG.short_anchors(_t(spark, folder).ring_anchors)

@@ -98,12 +98,20 @@ def _delta_keys(barcodes: DataFrame, g: list[str]) -> DataFrame:
                            F.explode(deletion_keys("barcode")).alias("key"))
 
 
-def _register_low(shared: DataFrame, g: list[str], min_centroid: int):
-    """Fixpoint: low-count barcodes that some registered earlier neighbour absorbs."""
+def _register_low(shared: DataFrame, g: list[str], min_centroid: int, higher: tuple[int, DataFrame] | None = None):
+    """Fixpoint: low-count barcodes that some registered earlier neighbour absorbs.
+
+    ``higher`` is a higher threshold with the result for it. What was registered there
+    stays registered, so only barcodes that the lower threshold adds are joined.
+    """
     low = shared.where(F.col("count") < min_centroid)
-    delta = shared.where(F.col("count") >= min_centroid).select(
-        *g, "key", F.col("barcode").alias("p_barcode"), F.col("count").alias("p_count"))
+    first = shared.where(F.col("count") >= min_centroid)
     registered = shared.select(*g, "barcode", "count").where(F.lit(False))
+    if higher:
+        above, known = higher
+        first = first.where(F.col("count") < above).join(known, g + ["barcode"], "left_anti")
+        registered = known.where(F.col("count") < min_centroid)
+    delta = first.select(*g, "key", F.col("barcode").alias("p_barcode"), F.col("count").alias("p_count"))
     rounds = 0
     while True:
         hits = (
@@ -168,6 +176,12 @@ def correction_table(counts: DataFrame, min_centroid: int = 2, max_edits: int =
     g = list(keys)
     bc, shared = _prepare(counts, g, rate)
     registered_low, _ = _register_low(shared, g, min_centroid)
+    return _judged(bc, shared, registered_low, g, min_centroid, max_edits)
+
+
+def _judged(bc: DataFrame, shared: DataFrame, registered_low: DataFrame, g: list[str],
+            min_centroid: int, max_edits: int) -> DataFrame:
+    """The columns of ``correction_table``, once it is known which barcodes are registered."""
     cand = _best_candidates(bc, shared, registered_low, g, min_centroid)
     t = bc.join(cand, g + ["barcode"], "left").withColumn(
         "passed",
@@ -281,10 +295,17 @@ def correct_counts(counts: DataFrame, min_centroid: int = 2, max_edits: int = 3,
 
 def correction_sweep(counts: DataFrame, min_centroids=(1, 2, 5), max_edits: int = 3,
                      rate: float = 0.1, keys=("sample_id",)) -> DataFrame:
-    """``correction_stats`` for several centroid thresholds, stacked."""
-    out = None
-    for mc in sorted(set(int(x) for x in min_centroids)):
-        st = correction_stats(correct_counts(counts, mc, max_edits, rate, keys), keys)
+    """``correction_stats`` for several centroid thresholds, stacked.
+
+    The deletion keys are built once, and each threshold starts from what the next higher one registered.
+    """
+    g = list(keys)
+    bc, shared = _prepare(counts, g, rate)
+    out = higher = None
+    for mc in sorted(set(int(x) for x in min_centroids), reverse=True):
+        registered_low, _ = _register_low(shared, g, mc, higher)
+        higher = mc, registered_low
+        st = correction_stats(_judged(bc, shared, registered_low, g, mc, max_edits), keys)
         st = st.select(*keys, F.lit(mc).alias("min_centroid"), *CORRECTION_FIGURES)
         out = st if out is None else out.unionByName(st)
     return out

@@ -14,6 +14,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amplicount.operators.joins import small_side
 
 MARKER = "_COMMITTED"
 
@@ -62,9 +65,12 @@ def new_attempt(root: str) -> str:
 
 def commit_attempt(spark: SparkSession, attempt: str, data: DataFrame | None,
                    samples: DataFrame, partition_by: str = "sample_id") -> None:
-    """Write an attempt: its data, the samples it completes, then the marker."""
+    """Write an attempt: its data, the samples it completes, then the marker.
+
+    Rows are gathered by sample, so that few tasks write to each sample's folder; a large sample takes several.
+    """
     if data is not None:
-        data.write.mode("errorifexists").partitionBy(partition_by).parquet(f"{attempt}/data")
+        data.repartitionByRange(partition_by, F.xxhash64(*data.columns)).write.mode("errorifexists").partitionBy(partition_by).parquet(f"{attempt}/data")
     samples.select("sample_id").distinct().write.mode("errorifexists").parquet(f"{attempt}/done")
     touch(spark, f"{attempt}/{MARKER}")
 
@@ -78,14 +84,20 @@ def done_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Union of the data of all committed attempts (empty with ``schema``).
+    """Every sample's rows from the newest committed attempt that completed it (empty with ``schema``).
 
-    The schema is given explicitly so the partition column keeps its type
-    (a sample named '007' stays a string).
+    Runs that overlap may both commit a sample; it still appears once. The
+    schema is given explicitly so the partition column keeps its type (a
+    sample named '007' stays a string).
     """
     parts = [a for a in committed_attempts(spark, root) if exists(spark, f"{a}/data")]
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    out = spark.createDataFrame([], schema)
-    for a in parts:
-        out = out.unionByName(spark.read.schema(schema).parquet(f"{a}/data").select(*cols))
-    return out
+    rows = spark.createDataFrame([], f"{schema}, attempt int")
+    done = spark.createDataFrame([], "sample_id string, attempt int")
+    for i, a in enumerate(parts):
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{a}/data").select(*cols, F.lit(i).alias("attempt")))
+        done = done.unionByName(spark.read.parquet(f"{a}/done").select("sample_id", F.lit(i).alias("attempt")))
+    if len(parts) > 1:
+        newest = done.groupBy("sample_id").agg(F.max("attempt").alias("attempt"))
+        rows = rows.join(small_side(newest), ["sample_id", "attempt"], "left_semi")
+    return rows.select(*cols)

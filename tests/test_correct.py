@@ -139,6 +139,21 @@ def test_sweep_rows(spark):
     assert [r.nExcludedLowCount for r in sw if r.min_centroid == 1] == [0]
 
 
+def test_sweep_equals_separate_corrections(spark):
+    rng = random.Random(11)
+    counts = {}
+    for _ in range(250):
+        b = rng.choice(list(counts)) if counts and rng.random() < 0.8 else "".join(rng.choices("AC", k=9))
+        i = rng.randrange(len(b) + 1)
+        b = b[:i] + rng.choice(["", "A", "G"]) + b[i + rng.randrange(2):]
+        counts[b] = rng.choice([1, 1, 2, 3, 4, 6, 30, 90])
+    df = spark.createDataFrame([("s", b, n) for b, n in counts.items()], "sample_id string, barcode string, count long")
+    got = {r.min_centroid: tuple(r)[2:] for r in C.correction_sweep(df, (2, 4, 7)).collect()}
+    for threshold, figures in got.items():
+        assert figures == tuple(C.correction_stats(C.correct_counts(df, threshold)).first())[1:]
+    assert got[2] != got[7]
+
+
 def test_deletion_neighbors_symmetric(spark):
     df = fixture_counts(spark)
     pairs = {(r.barcode, r.neighbor) for r in C.deletion_neighbors(df).collect()}

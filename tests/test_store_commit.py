@@ -23,6 +23,16 @@ def test_unmarked_attempt_is_invisible(spark):
     assert [r.sample_id for r in store.done_samples(spark, root).collect()] == ["s1"]
 
 
+def test_sample_of_two_overlapping_runs_appears_once(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    both = [store.new_attempt(root) for _ in range(2)]
+    done = spark.createDataFrame([("s1",), ("s2",), ("s3",)], "sample_id string")
+    # Made-up counts: the second run found nothing in s3, and the first run didn't do s2.
+    store.commit_attempt(spark, both[1], spark.createDataFrame([("s1", "AC", 3), ("s2", "GG", 1)], SCHEMA), done)
+    store.commit_attempt(spark, both[0], spark.createDataFrame([("s1", "AC", 2), ("s1", "TT", 1), ("s3", "CC", 1)], SCHEMA), done.where("sample_id != 's2'"))
+    assert sorted(tuple(r) for r in store.read_committed(spark, root, SCHEMA).collect()) == [("s1", "AC", 3), ("s2", "GG", 1)]
+
+
 def test_incremental_run_adds_only_new_samples(spark, data_root):
     import os
 
