@@ -1,7 +1,8 @@
 """Clean documents line by line, then judge what is left.
 
 Each line is tried against rules of punctuation, navigation and boilerplate;
-lines that fail go. A document that loses too much of its text this way is
+lines that fail go. So do menus: runs of short lines that begin like a title and end
+without a mark. A document that loses too much of its text this way is
 rejected, as is one that is too short or repeats itself (see ``base_failed``).
 
 A null text has no lines and words and is rejected as too short. Equal texts
@@ -27,7 +28,12 @@ _SEPARATORS = {b"|", b">", b"<", b"\xc2\xbb", b"\xe2\x80\xba", b"\xc2\xb7", b"-"
 #: Phrases of notices that sites put round their texts.
 BOILERPLATE = re.compile(
     rb"all rights reserved|terms of (use|service)|privacy policy|cookie policy|accept cookies|"
-    rb"enable javascript|skip to (main )?content|click here|sign up for our newsletter|lorem ipsum", re.IGNORECASE)
+    rb"enable javascript|skip to (main )?content|click here|sign up for our newsletter|lorem ipsum|"
+    rb"copyright (\xc2\xa9 ?)?(19|20)\d\d|\xc2\xa9 ?(19|20)\d\d|powered by wordpress|follow us on|share (this )?on (facebook|twitter)|"
+    rb"back to top|subscribe to our|todos los derechos reservados|pol\xc3\xadtica de privacidad|tous droits r\xc3\xa9serv\xc3\xa9s|"
+    rb"politique de confidentialit\xc3\xa9|alle rechte vorbehalten|datenschutzerkl\xc3\xa4rung", re.IGNORECASE)
+#: A menu's entry: a capital or a letter beyond ASCII first, no mark that ends a sentence or clause last.
+_ENTRY = re.compile(rb"[A-Z\xc3-\xf4].*(?<![.!?:;,])(?<!\xe3\x80[\x81\x82])(?<!\xef\xbc[\x81\x8c\x9a\x9b\x9f])", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,10 @@ class LineRules:
     max_separators: float = 0.2      # words that are separators, as between navigation links
     max_stutter: float = 0.5         # words that the next one repeats, in lines of 8 words and more
     max_capitals: float = 0.6        # capitals among characters, in lines of 4 words and more
+    notice_words: int = 30           # longer lines aren't searched for notices
+    menu_lines: int = 5              # entries in a row that make a menu
+    entry_words: int = 4
+    entry_bytes: int = 40
     min_kept: float = 0.5            # characters that a document must keep
     min_words: int = 20
     max_repeated: float = 0.3        # words in repeated windows of 8 words
@@ -47,7 +57,7 @@ def failing_rule(line: bytes, rules: LineRules) -> str | None:
     """The rule that a line with words fails, if any."""
     words = line.split()
     n = len(words)
-    if n >= 3 and sum(w in _SEPARATORS for w in words) > rules.max_separators * n:
+    if n >= 3 and sum(w in _SEPARATORS for w in words[1:]) > rules.max_separators * n:  # the first may begin a list's item
         return "navigation"
     marks = len(line) - len(line.translate(None, _SYMBOLS + b"!?"))
     if marks > 2 * rules.max_symbol_words * n and len(_MARKED.findall(line)) > rules.max_symbol_words * n:
@@ -56,7 +66,24 @@ def failing_rule(line: bytes, rules: LineRules) -> str | None:
         return "punctuation"
     if n >= 8 and sum(map(operator.eq, words, words[1:])) > rules.max_stutter * n:
         return "boilerplate"
-    return "boilerplate" if n <= 30 and BOILERPLATE.search(line) else None
+    return "boilerplate" if n <= rules.notice_words and BOILERPLATE.search(line) else None
+
+
+def menu_lines(lines: list[bytes], rules: LineRules) -> set[int]:
+    """Places of the lines that belong to menus. Blank lines between entries don't end a menu."""
+    found: set[int] = set()
+    run: list[int] = []
+    for i, line in enumerate([*lines, b"."]):
+        bare = line.strip()
+        if not bare:
+            continue
+        if len(bare) <= rules.entry_bytes and _ENTRY.fullmatch(bare) and len(bare.split()) <= rules.entry_words:
+            run.append(i)
+            continue
+        if len(run) >= rules.menu_lines:
+            found.update(run)
+        run = []
+    return found
 
 
 def repeated_words(words: list[bytes], size: int = 8) -> int:
@@ -87,14 +114,16 @@ def judge(text: str | None, rules: LineRules) -> tuple:
     n, chars = len(words), len(text or "") - len(raw) + len(raw.translate(None, b" \t\n\v\f\r"))
     seen: set[bytes] = set()
     again, kept, total, left = 0, [], 0, 0
-    for line in raw.split(b"\n"):
+    lines = raw.split(b"\n")
+    menus = menu_lines(lines, rules)
+    for i, line in enumerate(lines):
         if not line.split():
             kept.append(line)
             continue
         again += line in seen
         seen.add(line)
         total += len(line)
-        if failing_rule(line, rules) is None:
+        if i not in menus and failing_rule(line, rules) is None:
             kept.append(line)
             left += len(line)
     repeats = repeated_words(words)
