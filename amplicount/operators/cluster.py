@@ -7,19 +7,19 @@ size test keeps them apart: the Poisson gate of the main corrector (the
 neighbour must be abundant enough for this barcode to be its error). Roots
 are found by pointer jumping.
 
-Neighbours are found without listing pairs: every barcode that may have one emits *masked
-keys* — itself with d positions replaced by a wildcard, for every choice of
-positions. Two equal-length barcodes are within distance d exactly when they
-share such a key. Keys held by one barcode are dropped (a windowed count on
-the key partitioning); per key the best-ranked holder is an aggregate on the
-same partitioning, and per barcode the best over its keys another, as in the
-deletion-key corrector. A key's holders differ only at the masked positions,
-so no key group exceeds |alphabet|^d barcodes, however hot a sample is.
+Barcodes within distance d share at least two of the ``d + 2`` pieces that each
+is cut into, so only barcodes with two equal pieces are compared. Where more
+than ``CROWDED`` barcodes share their pieces, pairs would grow with the square
+of their number. These barcodes emit *masked keys* instead: themselves with d
+positions replaced by a wildcard, for every choice of positions. Two
+equal-length barcodes are within distance d exactly when they share such a key,
+and per key only the best-ranked holder is looked up. A key's holders differ
+only at the masked positions, so no key group exceeds |alphabet|^d barcodes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amplicount.functions.poisson import min_parent_table
@@ -27,6 +27,8 @@ from amplicount.operators.correct import find_roots
 from amplicount.session import materialize
 
 MASK = "\u0001"
+#: Barcodes that share two pieces are compared with each other up to this number.
+CROWDED = 200
 
 
 def masked_keys(barcode: F.Column, d: int) -> F.Column:
@@ -59,26 +61,45 @@ def piece_pairs(barcode: F.Column, d: int) -> F.Column:
     return F.array(*[F.xxhash64(n, F.lit(i), F.lit(j), piece[i], piece[j]) for i in range(k) for j in range(i + 1, k)])
 
 
-def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sample_id",)) -> DataFrame:
+def within(a: F.Column, b: F.Column, d: int) -> F.Column:
+    """Whether two texts of one length differ in at most ``d`` positions."""
+    other = F.filter(F.sequence(F.lit(1), F.length(a)), lambda i: a.substr(i, F.lit(1)) != b.substr(i, F.lit(1)))
+    # The edit distance is never larger, and much faster to test.
+    return (F.length(a) == F.length(b)) & (F.levenshtein(a, b, d) >= 0) & (F.size(other) <= d)
+
+
+def _ranked() -> F.Column:
+    """Sorts barcodes in visit order."""
+    return F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))
+
+
+def _compared(pieces: DataFrame, d: int, g: list[str]) -> DataFrame:
+    """(keys..., barcode, best): earlier neighbours among barcodes that share a piece."""
+    earlier = pieces.select(*g, "piece", _ranked().alias("best"))
+    return pieces.join(earlier, g + ["piece"]).where(
+        (F.col("best") < _ranked()) & within(F.col("barcode"), F.col("best.b"), d)).select(*g, "barcode", "best")
+
+
+def _by_masked_keys(bc: DataFrame, d: int, g: list[str]) -> DataFrame:
+    """(keys..., barcode, best): the best-ranked holder of each masked key, if it is earlier."""
+    kx = bc.select(*g, "barcode", "count", F.length("barcode").alias("len"),
+                   F.explode(masked_keys(F.col("barcode"), d)).alias("key"))
+    best_per_key = kx.groupBy(*g, "len", "key").agg(F.min(_ranked()).alias("best"))
+    return kx.join(best_per_key, g + ["len", "key"]).where(F.col("best") < _ranked()).select(*g, "barcode", "best")
+
+
+def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sample_id",),
+                    crowded: int = CROWDED) -> DataFrame:
     """Members: (keys..., barcode, count, parent, cluster, depth)."""
     g = list(keys)
     bc = counts.select(*g, "barcode", F.col("count").cast("long").alias("count"))
     bc = bc.join(F.broadcast(min_parent_table(bc, rate)), "count")
-    # Barcodes that share no pair of pieces have no neighbour and need no masked keys.
-    pieces = bc.select(*g, "barcode", F.explode(piece_pairs(F.col("barcode"), d)).alias("piece"))
-    common = pieces.groupBy(*g, "piece").count().where(F.col("count") >= 2)
-    near = pieces.join(common, g + ["piece"], "left_semi").select(*g, "barcode").distinct()
-    kx = bc.join(near, g + ["barcode"], "left_semi")
-    kx = kx.select(*g, "barcode", "count", "min_parent", F.length("barcode").alias("len"),
-                   F.explode(masked_keys(F.col("barcode"), d)).alias("key"))
-    kx = kx.repartition(*g, "len", "key")
-    holders = F.count(F.lit(1)).over(Window.partitionBy(*g, "len", "key"))
-    shared = materialize(kx.withColumn("h", holders).where(F.col("h") >= 2).drop("h"))
-    best_per_key = shared.groupBy(*g, "len", "key").agg(
-        F.min(F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))).alias("best"))
-    own = F.struct((-F.col("count")).alias("neg"), F.col("barcode").alias("b"))
-    cand = (shared.join(best_per_key, g + ["len", "key"]).where(F.col("best") < own)
-            .groupBy(*g, "barcode").agg(F.min("best").alias("best")))
+    pieces = bc.select(*g, "barcode", "count", F.explode(piece_pairs(F.col("barcode"), d)).alias("piece"))
+    holders = pieces.groupBy(*g, "piece").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
+    shared = materialize(pieces.join(holders, g + ["piece"]))
+    many = shared.where(F.col("holders") > crowded).select(*g, "barcode", "count").distinct()
+    near = _compared(shared.where(F.col("holders") <= crowded), d, g).union(_by_masked_keys(many, d, g))
+    cand = near.groupBy(*g, "barcode").agg(F.min("best").alias("best"))
     t = bc.join(cand, g + ["barcode"], "left").withColumn(
         "parent", F.when((-F.col("best.neg")) >= F.col("min_parent"), F.col("best.b")))
     roots, _ = find_roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)

@@ -52,3 +52,20 @@ def test_cluster_quality(spark):
     assert q[(0, "A")] == (4, "A", 0.0)
     assert q[(1, "C")][0:2] == (3, "C") and q[(1, "G")][0] == 1
     assert abs(q[(1, "C")][2] - 0.811278) < 1e-6
+
+
+def test_crowded_pieces_give_the_same_parents(spark):
+    rng = random.Random(5)
+    counts = {"".join(rng.choice("AC") for _ in range(7)) + "GT": rng.choice([1, 2, 9, 40]) for _ in range(80)}
+    df = spark.createDataFrame([("s", b, c) for b, c in counts.items()], "sample_id string, barcode string, count long")
+    for crowded in (1, 8, 1000):  # all by masked keys, some, none
+        members = cluster.hamming_cluster(df, crowded=crowded).collect()
+        assert {r.barcode: r.parent for r in members if r.parent is not None} == brute_parents(counts)
+
+
+def test_barcodes_that_share_few_pieces_emit_no_masked_keys(spark, monkeypatch):
+    seen = []
+    by_keys = cluster._by_masked_keys
+    monkeypatch.setattr(cluster, "_by_masked_keys", lambda bc, d, g: seen.append(bc.count()) or by_keys(bc, d, g))
+    df = spark.createDataFrame([("s", "ACGTACGTAC", 50), ("s", "ACGTACGTAA", 1)], "sample_id string, barcode string, count long")
+    assert {r.cluster for r in cluster.hamming_cluster(df).collect()} == {"ACGTACGTAC"} and seen == [0]
