@@ -132,15 +132,12 @@ def cluster_quality(members: DataFrame, keys=("sample_id",)) -> DataFrame:
         .where(F.col("base") != "")
     per_base = bases.groupBy(*g, "cluster", "position", "base").agg(
         F.sum("count").cast("long").alias("base_count"))
+    # A position has few bases, so they are held together and no join is needed.
     per_pos = per_base.groupBy(*g, "cluster", "position").agg(
         F.sum("base_count").alias("_total"),
-        F.min(F.struct((-F.col("base_count")).alias("neg"), F.col("base").alias("b"))).alias("_top"),
-        F.collect_list(F.col("base_count")).alias("_counts"),
-    )
-    entropy = F.aggregate(
-        F.col("_counts"), F.lit(0.0),
-        lambda acc, c: acc - (c / F.col("_total")) * F.log2(c / F.col("_total")))
-    per_pos = per_pos.select(*g, "cluster", "position", F.col("_top.b").alias("consensus"),
-                             entropy.alias("entropy"))
-    return per_base.join(per_pos, g + ["cluster", "position"]).select(
-        *g, "cluster", "position", "base", "base_count", "consensus", "entropy")
+        F.array_sort(F.collect_list(F.struct((-F.col("base_count")).alias("neg"), F.col("base").alias("b")))).alias("_bases"))
+    share = lambda x: -x["neg"] / F.col("_total")
+    entropy = F.aggregate("_bases", F.lit(0.0), lambda acc, x: acc - share(x) * F.log2(share(x)))
+    return per_pos.select(*g, "cluster", "position", F.col("_bases")[0]["b"].alias("consensus"), entropy.alias("entropy"),
+                          F.explode("_bases").alias("_base")).select(
+        *g, "cluster", "position", F.col("_base.b").alias("base"), (-F.col("_base.neg")).alias("base_count"), "consensus", "entropy")

@@ -69,3 +69,8 @@ def test_barcodes_that_share_few_pieces_emit_no_masked_keys(spark, monkeypatch):
     monkeypatch.setattr(cluster, "_by_masked_keys", lambda bc, d, g: seen.append(bc.count()) or by_keys(bc, d, g))
     df = spark.createDataFrame([("s", "ACGTACGTAC", 50), ("s", "ACGTACGTAA", 1)], "sample_id string, barcode string, count long")
     assert {r.cluster for r in cluster.hamming_cluster(df).collect()} == {"ACGTACGTAC"} and seen == [0]
+
+
+def test_cluster_quality_needs_no_join(spark):
+    members = spark.createDataFrame([("s", "AC", 3, "AC")], "sample_id string, barcode string, count long, cluster string")
+    assert "Join" not in cluster.cluster_quality(members)._jdf.queryExecution().toString()
