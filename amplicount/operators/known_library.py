@@ -51,7 +51,8 @@ def nearest(barcodes: DataFrame, library: DataFrame, max_edits: int = 3) -> Data
     known = materialize(library.select(F.col("barcode").alias("known"), F.col("count").alias("weight")))
     same = known.select(F.col("known").alias("barcode"), "known")
     rest = barcodes.select("barcode").distinct().join(same, "barcode", "left_anti")
-    pairs = rest.select("barcode", F.explode(possible_pieces(F.col("barcode"), max_edits)).alias("piece")).join(
+    # The planner doesn't see that a barcode has dozens of pieces: judged by the stored counts, it would broadcast them.
+    pairs = rest.select("barcode", F.explode(possible_pieces(F.col("barcode"), max_edits)).alias("piece")).hint("merge").join(
         known.select("known", "weight", F.explode(own_pieces(F.col("known"), max_edits)).alias("piece")), "piece")
     pairs = pairs.withColumn("edits", F.levenshtein("barcode", "known", max_edits)).where("edits >= 0")
     best = pairs.groupBy("barcode").agg(F.min(F.struct("edits", -F.col("weight"), "known")).alias("best"))

@@ -1,6 +1,6 @@
 """Barcodes times their keys or pieces are never broadcast, however small the stored counts are."""
 
-from amplicount.operators import correct
+from amplicount.operators import correct, known_library
 
 
 def _plan(df):
@@ -17,3 +17,10 @@ def test_deletion_neighbors(spark, tmp_path):
     pairs = correct.deletion_neighbors(_stored(spark, tmp_path, "counts"))
     assert "BroadcastHashJoin" not in _plan(pairs)
     assert {(r.barcode, r.neighbor) for r in pairs.collect()} == {("ACGTACGT", "ACGTACG"), ("ACGTACG", "ACGTACGT")}
+
+
+def test_nearest_library_barcode(spark, tmp_path):
+    found = known_library.nearest(_stored(spark, tmp_path, "counts"), _stored(spark, tmp_path, "library").where("count = 5"))
+    pieces = [line for line in _plan(found).splitlines() if "Join" in line and "piece#" in line]
+    assert pieces and all("SortMergeJoin" in line for line in pieces)
+    assert {r.barcode: r.known for r in found.collect()} == {"ACGTACGT": "ACGTACGT", "ACGTACG": "ACGTACGT"}
