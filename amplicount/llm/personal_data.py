@@ -6,7 +6,8 @@ an international phone number) are always reported. Gradient-boosted trees judge
 the others by their form and by what stands around them. The trees learn from
 the spans of the corpus whose form decides (valid or not), from its international
 phone numbers as they are written locally, and from a fixed set of examples. The
-threshold is the least that keeps the wanted precision on held-out spans.
+threshold is the least that keeps the wanted precision on held-out spans. All these
+spans count; those with the same features are fitted as one row with their number.
 
 Of spans that overlap, a valid one goes before the others, and the form of a
 spelled-out address or local phone number before that of a mere number: '555-123-4567'
@@ -45,8 +46,6 @@ LOOSE = {
 }
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _CONTEXT = ("mail|contact|write", "phone|call|tel|fax|mobile", "card|visa|account|iban", "version|order|id|no\\.?|page")
-#: At most about this many spans of the corpus are used to fit the trees.
-MAX_SPANS = 20_000
 #: Invented examples: whether they are personal data, what stands before, and the span.
 EXAMPLES = [
     (True, ("", "call ", "phone: ", "my number is ", "tel. ", "reach us on "),
@@ -87,10 +86,14 @@ def _features(match: Column, before: Column, after: Column) -> dict[str, Column]
     }
 
 
-def _assembled(spans: DataFrame) -> DataFrame:
+def _described(spans: DataFrame) -> DataFrame:
     # Prefixed, or the feature "at" would replace the number of the row.
-    features = {f"feature_{k}": c for k, c in _features(F.col("match"), F.col("before"), F.col("after")).items()}
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(spans.withColumns(features))
+    return spans.withColumns({f"feature_{k}": c for k, c in _features(F.col("match"), F.col("before"), F.col("after")).items()})
+
+
+def _assembled(described: DataFrame) -> DataFrame:
+    features = [c for c in described.columns if c.startswith("feature_")]
+    return VectorAssembler(inputCols=features, outputCol="features").transform(described)
 
 
 def _undisputed(spans: DataFrame) -> DataFrame:
@@ -107,27 +110,36 @@ def _undisputed(spans: DataFrame) -> DataFrame:
     return spans.where((F.col("form") == 2) | ~F.col("under_valid") & ((F.col("form") == 1) | ~F.col("under_form")))
 
 
-def _fit(spans: DataFrame, precision: float):
-    """The trees, and the probability from which a span is reported; None if none keeps the precision."""
+def _training_rows(spans: DataFrame) -> DataFrame:
+    """(features, label, held_out, n, weight): what the trees learn from, with ``n`` spans in a row."""
     columns = ["match", "before", "after", "valid"]
     local = F.regexp_replace("match", r"^\+[0-9]{1,3}[\x20.-]*", "")
     phones = spans.where(F.col("valid") & (F.col("kind") == list(BASE).index("phone"))).withColumn("match", local)
     known = spans.where(F.col("kind") < len(BASE)).select(columns).union(
         phones.where(F.col("match").rlike(f"^{_LOCAL_PHONE}$")).select(columns))
     fixed = [(m, b, "", good) for good, before, own in EXAMPLES for b, m in product(before, own)]
-    n = known.count()
-    share = min(1.0, MAX_SPANS / max(1, n))
-    at = F.pmod(F.xxhash64("match", "before"), F.lit(1_000_000))
-    # The examples weigh a tenth of the corpus's spans at least, so that many spans don't drown them.
     examples = spans.sparkSession.createDataFrame(fixed, "match string, before string, after string, valid boolean")
-    rows = known.where(at < int(share * 1_000_000)).withColumn("weight", F.lit(1.0)).union(
-        examples.withColumn("weight", F.lit(max(1.0, min(n, MAX_SPANS) / 10 / len(fixed)))))
-    chosen = materialize(_assembled(rows.repartition(2)).select(
-        "features", "weight", F.col("valid").cast("double").alias("label"), (at % 4 == 0).alias("held_out")))
+
+    def alike(rows: DataFrame) -> DataFrame:
+        rows = _described(rows).withColumns({
+            "label": F.col("valid").cast("double"), "held_out": F.pmod(F.xxhash64("match", "before"), F.lit(4)) == 0})
+        return rows.groupBy([c for c in rows.columns if c not in columns]).agg(F.count("*").alias("n"))
+
+    corpus = materialize(alike(known))
+    rows, n = corpus.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # The examples weigh a tenth of the corpus's spans at least, so that many spans don't drown them.
+    each = max(1.0, n / 10 / len(fixed))
+    both = corpus.withColumn("weight", F.col("n").cast("double")).unionByName(alike(examples).withColumn("weight", F.col("n") * each))
+    return _assembled(both.repartition(2 + rows // 50_000)).select("features", "label", "held_out", "n", "weight")
+
+
+def _fit(spans: DataFrame, precision: float):
+    """The trees, and the probability from which a span is reported; None if none keeps the precision."""
+    chosen = materialize(_training_rows(spans))
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(chosen.where("not held_out"))
     scores = (trees.transform(chosen.where("held_out"))
               .groupBy(F.floor(vector_to_array("probability")[1] * 100).alias("p"))
-              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("p")).collect())
+              .agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).orderBy(F.desc("p")).collect())
     threshold, good, n = None, 0, 0
     for row in scores:  # at most 101 steps
         good, n = good + row["good"], n + row["n"]
@@ -165,7 +177,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", precision: float = 0
     more = F.array().cast("array<struct<start:long,kind:int,end:long>>")
     if model:
         trees, threshold = model
-        judged = trees.transform(_assembled(spans.where(~F.col("valid")))).where(vector_to_array("probability")[1] >= threshold)
+        judged = trees.transform(_assembled(_described(spans.where(~F.col("valid"))))).where(vector_to_array("probability")[1] >= threshold)
         added = judged.groupBy("at").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
         rows, more = rows.join(added, "at", "left"), F.coalesce("added", more)
     return rows.select("row", *[c.alias(k) for k, c in base.items()], more.alias("more"))
