@@ -99,7 +99,8 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
     shared = materialize(pieces.join(holders, g + ["piece"]))
     many = shared.where(F.col("holders") > crowded).select(*g, "barcode", "count").distinct()
     near = _compared(shared.where(F.col("holders") <= crowded), d, g).union(_by_masked_keys(many, d, g))
-    cand = near.groupBy(*g, "barcode").agg(F.min("best").alias("best"))
+    # Stored, as the parents and the members both read it: the comparison is the costly part.
+    cand = materialize(near.groupBy(*g, "barcode").agg(F.min("best").alias("best")))
     t = bc.join(cand, g + ["barcode"], "left").withColumn(
         "parent", F.when((-F.col("best.neg")) >= F.col("min_parent"), F.col("best.b")))
     roots, _ = find_roots(t.where(F.col("parent").isNotNull()).select(*g, "barcode", "parent"), g)

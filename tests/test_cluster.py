@@ -4,6 +4,7 @@ import random
 
 from amplicount.functions.poisson import min_parent
 from amplicount.operators import cluster
+from counted import counted
 
 
 def brute_parents(counts, d=2):
@@ -74,3 +75,17 @@ def test_barcodes_that_share_few_pieces_emit_no_masked_keys(spark, monkeypatch):
 def test_cluster_quality_needs_no_join(spark):
     members = spark.createDataFrame([("s", "AC", 3, "AC")], "sample_id string, barcode string, count long, cluster string")
     assert "Join" not in cluster.cluster_quality(members)._jdf.queryExecution().toString()
+
+
+def test_neighbours_are_compared_once(spark, monkeypatch):
+    seen, compared = [], cluster._compared
+
+    def counting(pieces, d, g):
+        near, n = counted(compared(pieces, d, g))
+        seen.append(n)
+        return near
+
+    monkeypatch.setattr(cluster, "_compared", counting)
+    df = spark.createDataFrame([("s", "ACGTACGT", 50), ("s", "ACGTACGA", 1)], "sample_id string, barcode string, count long")
+    assert {r.cluster for r in cluster.hamming_cluster(df).collect()} == {"ACGTACGT"}
+    assert [n.value for n in seen] == [3]  # the pieces that both share
