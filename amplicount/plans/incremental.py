@@ -108,7 +108,8 @@ def upsert_counts(spark: SparkSession, root: str, incoming: DataFrame) -> DataFr
     Idempotent: applying the same incoming rows again yields the same table.
     """
     cur = current_counts(spark, root)
-    inc = incoming.select("sample_id", "barcode", F.col("count").cast("long").alias("count"))
+    # Stored, as it is read for the samples it replaces and, to draw ranges and to write them, for its rows.
+    inc = materialize(incoming.select("sample_id", "barcode", F.col("count").cast("long").alias("count")))
     kept = cur.join(inc.select("sample_id").distinct(), "sample_id", "left_anti")
     new = kept.unionByName(inc)
     attempt = store.new_attempt(root)
@@ -119,9 +120,9 @@ def upsert_counts(spark: SparkSession, root: str, incoming: DataFrame) -> DataFr
 def init_counts(spark: SparkSession, root: str, counts: DataFrame) -> DataFrame:
     """Store ``counts`` as the first version when the store is empty."""
     if not _versions(spark, root):
+        counts = materialize(counts.select("sample_id", "barcode", "count"))
         attempt = store.new_attempt(root)
-        store.commit_attempt(spark, attempt, counts.select("sample_id", "barcode", "count"),
-                             counts.select("sample_id"))
+        store.commit_attempt(spark, attempt, counts, counts.select("sample_id"))
     return current_counts(spark, root)
 
 

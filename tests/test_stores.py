@@ -11,6 +11,7 @@ from amplicount.plans.run import RunParams, correct_and_freq, sample_counts
 from amplicount.sources import samplesheet
 from amplicount.sources.counts import count_table_scan
 from amplicount.sources.tables import Tables
+from counted import counted
 
 
 def _rows(df):
@@ -79,3 +80,10 @@ def test_strict_run_stops_before_work(spark, tables):
 
     with pytest.raises(samplesheet.MissingInputsError):
         run(tables.sample_sheet, tables.seq_reads, tables.constructs, RunParams(strict=True))
+
+
+def test_incoming_counts_are_computed_once(spark, tmp_path):
+    df = spark.createDataFrame([("a", "ACGT", 3), ("b", "TTTT", 1)], "sample_id string, barcode string, count long")
+    incoming, seen = counted(df)
+    assert _rows(INC.upsert_counts(spark, str(tmp_path / "store"), incoming)) == _rows(df)
+    assert seen.value == 2
