@@ -120,15 +120,15 @@ def extraction_reads(seq_reads: DataFrame, sheet: DataFrame, paired: bool = True
     mate-1 reads, without filtering or merging. With ``intake_done`` the
     first argument already holds the clean reads.
     """
-    reads = seq_reads if intake_done else intake_by_pair(seq_reads, sheet)
+    clean = (lambda rows: rows) if intake_done else (lambda rows: intake_by_pair(rows, sheet))
+    first_mates = lambda reads: reads.where(F.col("mate") == 1).select("sample_id", "read_id", "seq", "qual")
     if not paired:
-        return reads.where(F.col("mate") == 1).select("sample_id", "read_id", "seq", "qual")
+        return first_mates(clean(seq_reads))
     modes = sample_modes(sheet)
-    single = reads.where(F.col("mate") == 1).join(
-        modes.where(~F.col("paired")).select("sample_id"), "sample_id", "left_semi"
-    ).select("sample_id", "read_id", "seq", "qual")
-    merged = merge_pairs(pair_mates(quality_filter(reads, sheet)))
-    return merged.unionByName(single)
+    # Samples are told apart before the intake, so that it shuffles each read once.
+    of = lambda mode: clean(seq_reads.join(modes.where(mode).select("sample_id"), "sample_id", "left_semi"))
+    merged = merge_pairs(pair_mates(quality_filter(of(F.col("paired")), sheet)))
+    return merged.unionByName(first_mates(of(~F.col("paired"))))
 
 
 def with_templates(reads: DataFrame, sheet: DataFrame, constructs: DataFrame) -> DataFrame:

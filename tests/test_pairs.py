@@ -73,3 +73,12 @@ def test_quality_filter_pair_rule(spark):
                                   "sample_id string, r1 string, r2 string, construct string")
     kept = sorted((r.sample_id, r.read_id, r.mate) for r in pairs.quality_filter(reads, sheet).collect())
     assert kept == [("p", "a", 1), ("p", "a", 2), ("s", "e", 1)]
+
+
+def test_mates_are_paired_without_a_join(spark):
+    rows = [("p", "a", 1, "AC", "II"), ("p", "a", 2, "GT", None), ("p", "a", 2, "GG", "II"), ("p", "b", 1, "AC", "II"),
+            ("p", None, 1, "AC", "II"), ("p", None, 2, "GT", "II"), ("p", "c", 2, "GT", "II"), ("p", "d", 1, None, None), ("p", "d", 2, "GT", "II")]
+    mates = pairs.pair_mates(spark.createDataFrame(rows, "sample_id string, read_id string, mate int, seq string, qual string"))
+    assert {tuple(r) for r in mates.collect()} == {
+        ("p", "a", "AC", "II", "GT", None), ("p", "a", "AC", "II", "GG", "II"), ("p", "d", None, None, "GT", "II")}
+    assert "Join" not in mates._jdf.queryExecution().toString()
