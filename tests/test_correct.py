@@ -6,6 +6,7 @@ from hypothesis import given, settings, strategies as st
 
 from amplicount.functions.poisson import min_parent
 from amplicount.operators import correct as C
+from counted import counted
 from greedy_oracle import greedy_correct, poisson_ge
 
 # Thirteen made-up barcodes with hand-traced outcomes (defaults 2, 3, 0.1).
@@ -159,3 +160,17 @@ def test_deletion_neighbors_symmetric(spark):
     pairs = {(r.barcode, r.neighbor) for r in C.deletion_neighbors(df).collect()}
     assert pairs and all((b, a) in pairs for a, b in pairs)
     assert ("ACGTTGCAAGCT", "ACGTTGCAGCT") in pairs
+
+
+def test_candidates_are_computed_once(spark, monkeypatch):
+    seen, best = [], C._best_candidates
+
+    def counting(*args):
+        found, n = counted(best(*args))
+        seen.append((n, found.count(), n.value))
+        return found
+
+    monkeypatch.setattr(C, "_best_candidates", counting)
+    C.correction_table(fixture_counts(spark)).collect()
+    (n, rows, before), = seen
+    assert rows > 0 and n.value - before == rows
