@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amplicount.operators.joins import small_side
 from amplicount.session import local_path, stored
 
 SUFFIXES = r"(?i)\.(fastq|fq|fasta|fa)(\.gz)?$"
@@ -252,5 +253,6 @@ def sequence_scan(spark: SparkSession, folder: str, strict: bool = False,
     rejected = found.where("reason is not null").groupBy("path").agg(F.min("reason").alias("reason"))
     if strict and (bad := rejected.take(20)):
         raise RejectedFilesError("rejected files, such as " + ", ".join(f"{r.path}: {r.reason}" for r in bad))
-    reads = found.where("reason is null").join(rejected.select("path"), "path", "left_anti")
+    # Few files are rejected; a shuffle by path would gather each file's reads in one task.
+    reads = found.where("reason is null").join(small_side(rejected.select("path")), "path", "left_anti")
     return reads.drop("reason"), rejected

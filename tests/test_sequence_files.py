@@ -66,3 +66,16 @@ def test_exports_are_one_ordered_file_each(spark, sf001, tmp_path):
         want.setdefault(f"{r.sample_id}_R{r.mate}.fasta", []).append(f">{r.read_id}\n{r.seq}\n")
     got = {f.name: f.read_text() for f in (tmp_path / "fasta").iterdir() if not f.name.startswith(".")}
     assert got == {name: "".join(own) for name, own in want.items()}
+
+
+def test_rejected_files_are_left_out_without_a_shuffle_of_the_reads(spark, tmp_path):
+    (tmp_path / "a.fastq").write_text("".join(reads_of(3)))
+    (tmp_path / "b.fastq").write_text("@r\nACGT\n")  # made up, and cut short on purpose
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reads, bad = sequence_scan(spark, str(tmp_path))
+        plan = reads._jdf.queryExecution().executedPlan().toString()
+        assert reads.count() == 3 and bad.count() == 1 and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
