@@ -19,11 +19,12 @@ only at the masked positions, so no key group exceeds |alphabet|^d barcodes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amplicount.functions.poisson import min_parent_table
 from amplicount.operators.correct import find_roots
+from amplicount.operators.joins import small_side
 from amplicount.session import materialize
 
 MASK = "\u0001"
@@ -74,10 +75,14 @@ def _ranked() -> F.Column:
 
 
 def _compared(pieces: DataFrame, d: int, g: list[str]) -> DataFrame:
-    """(keys..., barcode, best): earlier neighbours among barcodes that share a piece."""
-    earlier = pieces.select(*g, "piece", _ranked().alias("best"))
-    return pieces.join(earlier, g + ["piece"]).where(
-        (F.col("best") < _ranked()) & within(F.col("barcode"), F.col("best.b"), d)).select(*g, "barcode", "best")
+    """(keys..., barcode, best): per piece, the best-ranked earlier neighbour among barcodes that share it."""
+    # A window and not a join of the pieces with themselves, which would shuffle them twice more.
+    before = Window.partitionBy(*g, "piece").orderBy(_ranked()).rowsBetween(Window.unboundedPreceding, -1)
+    # Dealt out first, so that what the window ranks by is not shuffled beside the barcodes.
+    earlier = pieces.repartition(*g, "piece").select(*g, "barcode", "count", F.collect_list(_ranked()).over(before).alias("earlier"))
+    near = F.filter("earlier", lambda x: (x < _ranked()) & within(F.col("barcode"), x["b"], d))
+    return earlier.where(F.size("earlier") > 0).select(*g, "barcode", F.get(near, F.lit(0)).alias("best")).where(
+        F.col("best").isNotNull())
 
 
 def _by_masked_keys(bc: DataFrame, d: int, g: list[str]) -> DataFrame:
@@ -93,12 +98,14 @@ def hamming_cluster(counts: DataFrame, d: int = 2, rate: float = 0.1, keys=("sam
     """Members: (keys..., barcode, count, parent, cluster, depth)."""
     g = list(keys)
     bc = counts.select(*g, "barcode", F.col("count").cast("long").alias("count"))
-    bc = bc.join(F.broadcast(min_parent_table(bc, rate)), "count")
+    # Stored, as counting the pieces, comparing the barcodes and the members all read it.
+    bc = materialize(bc.join(F.broadcast(min_parent_table(bc, rate)), "count"))
     pieces = bc.select(*g, "barcode", "count", F.explode(piece_pairs(F.col("barcode"), d)).alias("piece"))
-    holders = pieces.groupBy(*g, "piece").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
-    shared = materialize(pieces.join(holders, g + ["piece"]))
-    many = shared.where(F.col("holders") > crowded).select(*g, "barcode", "count").distinct()
-    near = _compared(shared.where(F.col("holders") <= crowded), d, g).union(_by_masked_keys(many, d, g))
+    # Few pieces are crowded, so the others are told from them without shuffling all barcodes for it.
+    full = small_side(materialize(pieces.groupBy(*g, "piece").agg(F.count(F.lit(1)).alias("holders")).where(
+        F.col("holders") > crowded).select(*g, "piece")))
+    many = pieces.join(full, g + ["piece"], "left_semi").select(*g, "barcode", "count").distinct()
+    near = _compared(pieces.join(full, g + ["piece"], "left_anti"), d, g).union(_by_masked_keys(many, d, g))
     # Stored, as the parents and the members both read it: the comparison is the costly part.
     cand = materialize(near.groupBy(*g, "barcode").agg(F.min("best").alias("best")))
     t = bc.join(cand, g + ["barcode"], "left").withColumn(

@@ -89,3 +89,11 @@ def test_neighbours_are_compared_once(spark, monkeypatch):
     df = spark.createDataFrame([("s", "ACGTACGT", 50), ("s", "ACGTACGA", 1)], "sample_id string, barcode string, count long")
     assert {r.cluster for r in cluster.hamming_cluster(df).collect()} == {"ACGTACGT"}
     assert [n.value for n in seen] == [3]  # the pieces that both share
+
+
+def test_neighbours_are_found_without_joining_the_pieces(spark):
+    pieces = spark.createDataFrame([("s", "ACGTACGT", 50, 7), ("s", "ACGTACGA", 1, 7), ("s", "ACGAAAGA", 9, 7)],
+                                   "sample_id string, barcode string, count long, piece long")
+    near = cluster._compared(pieces, 2, ["sample_id"])
+    assert [(r.barcode, r.best.b) for r in near.collect()] == [("ACGTACGA", "ACGTACGT")]
+    assert "Join" not in near._jdf.queryExecution().toString()
