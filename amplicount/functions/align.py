@@ -55,8 +55,11 @@ def pack(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-SH = 1 << 32  # packed key: score * SH + tie, with 0 <= tie < SH; strings are shorter than SH
-NEG_KEY = -(1 << 60)
+# Packed keys are score * 2**shift + tie, with 0 <= tie < 2**shift: (dtype, shift, key of no match). Strings are
+# shorter than 2**shift. Keys of half the width take half the time and memory, and hold the scores of flanks up to SHORT.
+NARROW = (np.int32, 20, -(1 << 30))
+WIDE = (np.int64, 32, -(1 << 60))
+SHORT = 128
 
 
 def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: float,
@@ -69,7 +72,7 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     (score, start, end) with score ``NEG`` where nothing matches. Ties go to
     the smallest start then end (``prefer_left``) or the largest.
 
-    Each cell holds one int64 key, ``score * SH + tie``, where ``tie`` encodes
+    Each cell holds one packed key of score and ``tie``, where ``tie`` encodes
     the match start so that a plain ``maximum`` picks the better score and,
     among equal scores, the preferred start.
     """
@@ -85,10 +88,15 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     span = m + K + 1
     fb = flank.encode("latin-1")
     colidx = np.arange(cols, dtype=np.int64)
-    tie0 = (SH - 1 - colidx) if prefer_left else colidx
+    dtype, shift, no_key = NARROW if m <= SHORT and cols < 1 << NARROW[1] else WIDE
+    one, no_match = dtype(1 << shift), dtype(no_key)
+    lowest = (no_key >> shift) // 2  # any score of a match is above
+    tie0 = ((1 << shift) - 1 - colidx) if prefer_left else colidx
 
     def unpack(key):
-        return key >> 32, ((SH - 1) - (key & (SH - 1))) if prefer_left else (key & (SH - 1))
+        key = key.astype(np.int64)
+        tie = key & ((1 << shift) - 1)
+        return key >> shift, ((1 << shift) - 1 - tie) if prefer_left else tie
 
     def rank(score, start, end):
         # Larger is better: score first, then the tie rule on (start, end). A match
@@ -101,28 +109,26 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
 
     def offer(score, start, end, ok):
         nonlocal best_rank, best
-        r = np.where(ok & (score > NEG // 2), rank(score, start, end), np.iinfo(np.int64).min)
+        r = np.where(ok & (score > lowest), rank(score, start, end), np.iinfo(np.int64).min)
         upd = r > best_rank
         best_rank = np.where(upd, r, best_rank)
         best = tuple(np.where(upd, new, old) for new, old in zip((score, start, end), best))
 
-    S = np.full((K, B, cols), NEG_KEY, dtype=np.int64)
+    S = np.full((K, B, cols), no_match, dtype=dtype)
     S[0] = tie0[None, :]
-    neg_col = np.full((B, 1), NEG_KEY, dtype=np.int64)
+    matches = {code: _MATCH[code][R] for code in set(fb)}
     for i in range(1, m + 1):
-        match = _MATCH[fb[i - 1]][R]
+        match = matches[fb[i - 1]]
         NS = np.empty_like(S)
-        for e in range(K):
-            if e == 0:
-                diag = np.where(match, S[0][:, :-1] + SH, NEG_KEY)
-                NS[0] = np.concatenate([neg_col, diag], axis=1)
-                continue
-            diag = np.where(match, S[e][:, :-1] + SH, S[e - 1][:, :-1] - SH)
-            cur = np.maximum(np.concatenate([neg_col, diag], axis=1), S[e - 1] - 2 * SH)
+        NS[0, :, 0] = no_match
+        NS[0, :, 1:] = np.where(match, S[0][:, :-1] + one, no_match)
+        for e in range(1, K):
+            cur = S[e - 1] - 2 * one
+            diag = np.where(match, S[e][:, :-1] + one, S[e - 1][:, :-1] - one)
+            np.maximum(cur[:, 1:], diag, out=cur[:, 1:])
             if i < m:
-                ins = NS[e - 1][:, :-1] - 2 * SH
-                cur[:, 1:] = np.maximum(cur[:, 1:], ins)
-            NS[e] = np.maximum(cur, NEG_KEY)
+                np.maximum(cur[:, 1:], NS[e - 1][:, :-1] - 2 * one, out=cur[:, 1:])
+            np.maximum(cur, no_match, out=NS[e])
         S = NS
         if min_overlap <= i < m:
             k = int(math.floor(error_rate * i + 1e-9))
@@ -132,7 +138,7 @@ def align_hanging_end(R: np.ndarray, n: np.ndarray, flank: str, error_rate: floa
     valid_col = colidx[None, :] <= n[:, None]
     for e in range(K):
         score, st = unpack(S[e])
-        key = np.where(valid_col & (score > NEG // 2), rank(score, st, colidx[None, :]),
+        key = np.where(valid_col & (score > lowest), rank(score, st, colidx[None, :]),
                        np.iinfo(np.int64).min)
         j = key.argmax(axis=1)
         offer(score[rows, j], st[rows, j], j.astype(np.int64), valid_col[rows, j])

@@ -1,7 +1,9 @@
 """The batched flank aligner against a brute force over all read substrings."""
 
 import math
+import random
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 
 from amplicount.functions import align
@@ -92,3 +94,21 @@ def test_long_read_with_a_flank_error():
     short = "TT" + up + barcode + dn
     _, begins, ends = align.linked_search([short, read, short], up, dn, 0.1, 3)
     assert [r[a:b] for r, a, b in zip([short, read, short], begins, ends)] == [barcode] * 3
+
+
+def test_narrow_keys_give_the_matches_of_wide_ones(monkeypatch):
+    rng = random.Random(11)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    assert np.dtype(align.NARROW[0]).itemsize < np.dtype(align.WIDE[0]).itemsize
+    for size, rate in ((6, 1.0), (20, 0.1), (20, 0.3), (align.SHORT, 0.1)):
+        flank = text(size)
+        reads = [text(rng.randrange(9)) + flank[:cut] + text(rng.randrange(9)) + flank[cut + gap:]
+                 for cut, gap in ((rng.randrange(size), rng.randrange(3)) for _ in range(40))] + ["", "A"]
+        R, n = align.pack(reads)
+        for left in (True, False):
+            got = []
+            for short in (align.SHORT, 0):
+                with monkeypatch.context() as m:
+                    m.setattr(align, "SHORT", short)
+                    got.append(align.align_hanging_end(R, n, flank, rate, 3, left))
+            assert all((a == b).all() for a, b in zip(*got))
