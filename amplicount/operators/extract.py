@@ -32,17 +32,25 @@ from amplicount.sources.samplesheet import samplesheet_scan
 EXTRACT_SCHEMA = "struct<barcode:string,bqual:string,strand:string>"
 
 
-def _exact_on(seq: F.Column, qual: F.Column, up: F.Column, dn: F.Column, strand: str):
-    p_up = F.instr(seq, up)
-    start = p_up + F.length(up)
-    p_dn = F.when(p_up > 0, F.call_function("locate", dn, seq, start)).otherwise(F.lit(0))
-    found = (p_up > 0) & (p_dn > 0)
-    n = p_dn - start
-    return found, F.struct(
-        F.substring(seq, start, n).alias("barcode"),
-        F.substring(qual, start, n).alias("bqual"),
-        F.lit(strand).alias("strand"),
-    )
+def _find_verbatim(reads: DataFrame) -> DataFrame:
+    """Where both flanks stand verbatim in ``seq``, else in ``turned``, its reverse complement.
+
+    Adds ``<text>_up`` and ``<text>_dn`` for either text, the latter 0 without both flanks. Each step is
+    a column of its own: within one expression, a part that is used ten times is computed ten times.
+    """
+    def find(rows: DataFrame, text: str) -> DataFrame:
+        at = F.col(f"{text}_up")
+        rows = rows.withColumn(f"{text}_up", F.instr(F.col(text), F.col("up")))
+        dn = F.call_function("locate", F.col("dn"), F.col(text), at + F.length("up"))
+        return rows.withColumn(f"{text}_dn", F.when(at > 0, dn).otherwise(F.lit(0)))
+
+    return find(find(reads, "seq").withColumn("turned", F.when(F.col("seq_dn") == 0, revcomp("seq"))), "turned")
+
+
+def _between(text: str, of=None) -> F.Column:
+    """What stands between the flanks that ``_find_verbatim`` found in ``text``, of it or of a string as long."""
+    start = F.col(f"{text}_up") + F.length("up")
+    return F.substring(F.col(text) if of is None else of, start, F.col(f"{text}_dn") - start)
 
 
 def _approx_udf(error_rate: float, min_overlap: int):
@@ -92,13 +100,14 @@ def extract_barcodes(reads: DataFrame, error_rate: float = 0.1, min_overlap: int
     """
     seq, qual, up, dn = F.col("seq"), F.col("qual"), F.col("up"), F.col("dn")
     plain = up.rlike("^[ACGT]+$") & dn.rlike("^[ACGT]+$")
-    rc = revcomp(seq)
-    rq = F.reverse(qual)
-    f_ok, f_res = _exact_on(seq, qual, up, dn, "+")
-    r_ok, r_res = _exact_on(rc, rq, up, dn, "-")
-    exact = F.when(plain & f_ok, f_res).when(plain & r_ok, r_res)
-    staged = reads.select("sample_id", "read_id", "seq", "qual", "up", "dn",
-                          exact.alias("exact"))
+
+    def found(text, quality, strand):
+        return F.struct(_between(text).alias("barcode"), _between(text, quality).alias("bqual"), F.lit(strand).alias("strand"))
+
+    exact = F.when(plain & (F.col("seq_dn") > 0), found("seq", qual, "+")).when(
+        plain & (F.col("turned_dn") > 0), found("turned", F.reverse(qual), "-"))
+    staged = _find_verbatim(reads.select("sample_id", "read_id", "seq", "qual", "up", "dn")).select(
+        "sample_id", "read_id", "seq", "qual", "up", "dn", exact.alias("exact"))
     need = F.col("exact").isNull()
     approx = _approx_udf(error_rate, min_overlap)(
         F.when(need, seq), F.when(need, qual), F.when(need, up), F.when(need, dn))
@@ -210,12 +219,9 @@ def exact_barcode_counts(reads: DataFrame, sheet: DataFrame, constructs: DataFra
     """
     r = reads.where(F.col("mate") == 1).select("sample_id", "seq").join(
         sample_templates(sheet, constructs), "sample_id")
-    seq, up, dn = F.col("seq"), F.col("up"), F.col("dn")
-    f_ok, f_res = _exact_on(seq, F.lit(None).cast("string"), up, dn, "+")
-    r_ok, r_res = _exact_on(revcomp(seq), F.lit(None).cast("string"), up, dn, "-")
-    bc = F.when(f_ok, f_res["barcode"]).when(r_ok, r_res["barcode"])
+    bc = F.when(F.col("seq_dn") > 0, _between("seq")).when(F.col("turned_dn") > 0, _between("turned"))
     return (
-        r.select("sample_id", bc.alias("barcode"))
+        _find_verbatim(r).select("sample_id", bc.alias("barcode"))
         .where(F.length("barcode").between(min_bc_len, max_bc_len))
         .groupBy("sample_id", "barcode").agg(F.count(F.lit(1)).alias("count"))
     )

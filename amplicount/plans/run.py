@@ -55,7 +55,8 @@ FREQ_SCHEMA = "sample_id string, cutoff int, barcode string, n bigint, freq doub
 def usable_sheet(sheet: DataFrame, files: DataFrame, constructs: DataFrame,
                  params: RunParams) -> tuple[DataFrame, DataFrame]:
     """(sheet of runnable samples, missing inputs); raises when strict."""
-    missing = missing_inputs(sheet, files, constructs, params.paired)
+    # Stored, as each use of the sheet would look through all reads for their files again.
+    missing = materialize(missing_inputs(sheet, files, constructs, params.paired))
     if params.strict:
         check_inputs(sheet, files, constructs, params.paired)
         return sheet, missing
@@ -71,7 +72,7 @@ def sample_counts(seq_reads: DataFrame, sheet: DataFrame, constructs: DataFrame,
     a lost executor's blocks are rebuilt from lineage.
     """
     reads = intake_by_pair(seq_reads, sheet).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = read_stats(reads)
+    stats = materialize(read_stats(reads))
     ex_in = with_templates(extraction_reads(reads, sheet, params.paired, intake_done=True),
                            sheet, constructs)
     extracted = materialize(extract_barcodes(ex_in, params.error_rate, params.min_overlap,

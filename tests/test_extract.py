@@ -83,3 +83,9 @@ def test_matches_plain_aligner_on_real_reads(spark, data_root):
         elif rs[0] is not None:
             want[(r.sample_id, r.read_id)] = (rev[ra[0]:rb[0]], "-")
     assert got == want
+
+
+def test_verbatim_search_turns_each_read_once(spark):
+    found = extract.extract_barcodes(_reads_df(spark, [UP + BC + DN, revcomp_str(UP + BC + DN)]))
+    assert {(r.barcode, r.strand) for r in found.collect()} == {(BC, "+"), (BC, "-")}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1

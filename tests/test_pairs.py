@@ -1,6 +1,7 @@
 """Pair merging and quality filtering against hand-traced cases and a brute force."""
 
 import os
+import random
 
 from amplicount.functions.overlap import merge_batch, revcomp_str
 from amplicount.operators import pairs
@@ -60,6 +61,19 @@ def test_offsets_match_brute_force(spark, data_root):
         assert (None if o == NO_OFFSET else int(o)) == want
 
 
+def test_repetitive_mates_match_brute_force():
+    """Reads of one or two bases look alike at many offsets, and overlaps may be longer than one comparison."""
+    from amplicount.functions.overlap import NO_OFFSET, find_offsets
+
+    rng = random.Random(3)
+    text = lambda bases, n: "".join(rng.choices(bases, k=n))
+    mates = [(text(bases, rng.randint(0, 90)), text(bases, rng.randint(0, 90)))  # made up
+             for bases in ("G", "AG", "AAAAAN", "AAAAAAAAAC") for _ in range(40)]
+    for limits in ((30, 5, 20.0), (40, 2, 20.0), (12, 5, 10.0)):
+        offs = find_offsets([a for a, _ in mates], [b for _, b in mates], *limits)
+        assert [None if o == NO_OFFSET else int(o) for o in offs] == [brute_offset(a, b, *limits) for a, b in mates]
+
+
 def test_quality_filter_pair_rule(spark):
     rows = [
         ("p", "a", 1, "ACGT" * 10, "I" * 40), ("p", "a", 2, "ACGT" * 10, "I" * 40),

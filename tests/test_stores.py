@@ -10,6 +10,7 @@ from amplicount.plans import incremental as INC
 from amplicount.plans.run import RunParams, correct_and_freq, sample_counts
 from amplicount.sources import samplesheet
 from amplicount.sources.counts import count_table_scan
+from amplicount.sources.sinks import write_table
 from amplicount.sources.tables import Tables
 from counted import counted
 
@@ -87,3 +88,10 @@ def test_incoming_counts_are_computed_once(spark, tmp_path):
     incoming, seen = counted(df)
     assert _rows(INC.upsert_counts(spark, str(tmp_path / "store"), incoming)) == _rows(df)
     assert seen.value == 2
+
+
+def test_folders_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
+    table = spark.range(40).select(F.concat(F.lit("s"), "id").alias("sample_id"), F.col("id").alias("n"))  # made up
+    write_table(table, f"{tmp_path}/t", ["sample_id"])
+    parts = [p.name.split("-")[1] for p in tmp_path.glob("t/sample_id=*/part-*.csv")]
+    assert len(parts) == 40 and len(set(parts)) > 1
